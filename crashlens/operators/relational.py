@@ -78,7 +78,7 @@ def keep_keys_present(
 ) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``, each row at most once."""
     keys = _names(keys)
-    return df.join(other.select(*keys), on=keys, how="left_semi")
+    return df.join(other.select(*keys), on=keys, how="left_semi").select(*df.columns)
 
 
 def drop_keys_present(
@@ -89,7 +89,7 @@ def drop_keys_present(
     A NULL key matches nothing, so a row with one is kept.
     """
     keys = _names(keys)
-    return df.join(other.select(*keys), on=keys, how="left_anti")
+    return df.join(other.select(*keys), on=keys, how="left_anti").select(*df.columns)
 
 
 def keep_top_values(
@@ -100,7 +100,8 @@ def keep_top_values(
     ``top`` must come from a ``limit``; its size is bounded by construction,
     so it is broadcast and the large side is filtered without a shuffle.
     """
-    return df.join(F.broadcast(top.select(column).where(F.col(column).isNotNull())), on=column, how="left_semi")
+    listed = F.broadcast(top.select(column).where(F.col(column).isNotNull()))
+    return df.join(listed, on=column, how="left_semi").select(*df.columns)
 
 
 def count_pairs(

@@ -355,7 +355,7 @@ def speeding_makes(
     return makes_of_crashes(units, qualifying, "vech_make_count", n)
 
 
-def _speeding_makes_sql(top_states_cte: str) -> str:
+def speeding_makes_sql(top_states_cte: str) -> str:
     return f"""
 WITH cars AS (SELECT * FROM crash_units WHERE VEH_BODY_STYL_ID IN {s.CAR_STYLES}),
 top_states AS ({top_states_cte}),
@@ -378,7 +378,7 @@ LIMIT 5
 """
 
 
-SPEEDING_MAKES_SQL = _speeding_makes_sql(
+SPEEDING_MAKES_SQL = speeding_makes_sql(
     """SELECT VEH_LIC_STATE_ID FROM cars WHERE VEH_LIC_STATE_ID IS NOT NULL
   GROUP BY VEH_LIC_STATE_ID ORDER BY count(*) DESC, VEH_LIC_STATE_ID ASC LIMIT 25"""
 )
