@@ -116,7 +116,10 @@ def load_crash_csvs(spark: SparkSession, paths: Mapping[str, str]) -> t.CrashTab
 
 def table_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table with its number of rows."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

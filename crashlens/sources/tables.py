@@ -8,7 +8,7 @@ columns and its equality filters reach the scan as pushed filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,38 +41,55 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-@dataclass
 class CrashTables:
     """The extracts of one dataset, each read on first use.
 
     Analyses take plain DataFrames, so a caller can also build this from
-    CSV loads, streams or hand-made rows.
+    CSV loads, streams or hand-made rows by passing them by short name.
     """
 
-    units: DataFrame | None = None
-    persons: DataFrame | None = None
-    charges: DataFrame | None = None
-    damages: DataFrame | None = None
-    restrictions: DataFrame | None = None
-    endorsements: DataFrame | None = None
-    _loader: object = field(default=None, repr=False)
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = sorted(set(frames) - set(SHORT_NAMES))
+        if unknown:
+            raise ValueError(f"unknown table name {unknown[0]}; expected one of {sorted(SHORT_NAMES)}")
+        self._loader = loader
+        self._frames = dict(frames)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "CrashTables":
-        tables = cls()
-        tables._loader = lambda table: read_table(spark, data_dir, table)
-        return tables
-
-    def __getattribute__(self, name: str):
-        value = object.__getattribute__(self, name)
-        if value is None and name in SHORT_NAMES:
-            loader = object.__getattribute__(self, "_loader")
-            if loader is None:
-                raise ValueError(f"table {SHORT_NAMES[name]} was not given")
-            value = loader(SHORT_NAMES[name])
-            object.__setattr__(self, name, value)
-        return value
+        return cls(loader=lambda table: read_table(spark, data_dir, table))
+
+    def get(self, short_name: str) -> DataFrame:
+        if short_name not in self._frames:
+            if self._loader is None:
+                raise ValueError(f"table {SHORT_NAMES[short_name]} was not given")
+            self._frames[short_name] = self._loader(SHORT_NAMES[short_name])
+        return self._frames[short_name]
+
+    @property
+    def units(self) -> DataFrame:
+        return self.get("units")
+
+    @property
+    def persons(self) -> DataFrame:
+        return self.get("persons")
+
+    @property
+    def charges(self) -> DataFrame:
+        return self.get("charges")
+
+    @property
+    def damages(self) -> DataFrame:
+        return self.get("damages")
+
+    @property
+    def restrictions(self) -> DataFrame:
+        return self.get("restrictions")
+
+    @property
+    def endorsements(self) -> DataFrame:
+        return self.get("endorsements")
 
     def by_table_name(self) -> dict[str, DataFrame]:
         """All six extracts keyed by their table names."""
-        return {table: getattr(self, short) for short, table in SHORT_NAMES.items()}
+        return {table: self.get(short) for short, table in SHORT_NAMES.items()}
