@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import workspace
 from crashlens.plans import analyses as a
 from crashlens.plans import estimates as e
+from crashlens.plans import licensing
 from crashlens.plans import primitives as p
 from crashlens.plans import quality as q
 from crashlens.plans import report
@@ -133,6 +134,22 @@ def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.crash_summary(t.units, t.persons, t.charges, t.damages)
 
 
+def late_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.late_report_share(_tables(spark, data_dir).units)
+
+
+# --- licensing ----------------------------------------------------------------------
+
+def restriction_driver_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return licensing.restriction_driver_outcomes(t.restrictions, t.persons)
+
+
+def endorsement_hit_and_run_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return licensing.endorsement_hit_and_run_units(t.endorsements, t.units)
+
+
 # --- files: batch report, CSV round trip, single-count answers ----------------------
 
 def crash_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:

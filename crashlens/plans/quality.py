@@ -110,3 +110,31 @@ SELECT CRASH_ID,
   CAST(sum(deaths) AS BIGINT) AS deaths, CAST(sum(killed) AS BIGINT) AS killed_persons
 FROM stacked GROUP BY CRASH_ID
 """
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_report_share(units: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per crash month, unit rows and the share reported more than ``after_days`` after the crash.
+
+    Sizes the lateness a stream keyed on crash time must allow.
+    """
+    late = F.col("REPORTED_TS") > F.col("CRASH_TS") + F.make_interval(days=F.lit(after_days))
+    return (
+        units.select(F.trunc(F.to_date("CRASH_TS"), "month").alias("crash_month"), late.alias("_late"))
+        .groupBy("crash_month")
+        .agg(
+            F.count(F.lit(1)).alias("unit_rows"),
+            F.count(F.when(F.col("_late"), F.lit(1))).alias("late_rows"),
+        )
+        .withColumn("late_share", F.col("late_rows") / F.col("unit_rows"))
+    )
+
+
+LATE_REPORT_SHARE_SQL = """
+SELECT CAST(date_trunc('month', CRASH_TS) AS DATE) AS crash_month, count(*) AS unit_rows,
+       count(*) FILTER (WHERE REPORTED_TS > CRASH_TS + INTERVAL 30 DAY) AS late_rows,
+       count(*) FILTER (WHERE REPORTED_TS > CRASH_TS + INTERVAL 30 DAY) / count(*) AS late_share
+FROM crash_units GROUP BY 1
+"""

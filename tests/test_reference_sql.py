@@ -13,6 +13,7 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import analyses as a
+from crashlens.plans import licensing
 from crashlens.plans import primitives as p
 from crashlens.plans import quality as q
 from crashlens.plans import report
@@ -40,6 +41,9 @@ CASES = {
     "duplicate_row_report": (jobs.duplicate_row_report, jobs.DUPLICATE_ROW_REPORT_SQL),
     "orphan_charges": (jobs.orphan_charges, q.ORPHAN_CHARGES_SQL),
     "crash_summary": (jobs.crash_summary, q.CRASH_SUMMARY_SQL),
+    "late_report_share": (jobs.late_report_share, q.LATE_REPORT_SHARE_SQL),
+    "restriction_driver_outcomes": (jobs.restriction_driver_outcomes, licensing.RESTRICTION_DRIVER_OUTCOMES_SQL),
+    "endorsement_hit_and_run_units": (jobs.endorsement_hit_and_run_units, licensing.ENDORSEMENT_HIT_AND_RUN_UNITS_SQL),
     "crash_report_batch": (jobs.crash_report_batch, report.CRASH_REPORT_BATCH_SQL),
     "crash_csv_roundtrip": (jobs.crash_csv_roundtrip, jobs.CRASH_CSV_ROUNDTRIP_SQL),
     "scalar_answer_write": (jobs.scalar_answer_write, jobs.SCALAR_ANSWER_WRITE_SQL),
