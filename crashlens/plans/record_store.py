@@ -11,9 +11,10 @@ job has finished, so:
 * applying the same delivery again yields the same rows, because the merge
   rule is idempotent and its tie-break deterministic.
 
-A table format with ``MERGE INTO`` would rewrite only the files a delivery
-touches; plain Parquet snapshots rewrite the table, which is simple and safe
-but makes each merge cost a full pass.
+Only rows whose key occurs in a delivery are shuffled and re-aggregated; the
+rest are copied scan-to-write. A table format with ``MERGE INTO`` would also
+avoid rewriting untouched files; plain Parquet snapshots rewrite the table,
+which is simple and safe but makes each merge cost one pass over it.
 """
 
 from __future__ import annotations
@@ -78,11 +79,27 @@ class CurrentStateTable:
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(self._snapshot(version))
 
+    def merged_with(self, current: DataFrame | None, delivery: DataFrame) -> DataFrame:
+        """The current rows after a delivery, without shuffling untouched rows.
+
+        Only keys present in the delivery can change. Current rows of other
+        keys are kept by an anti join against the delivery's distinct keys,
+        which Spark broadcasts when a delivery is small next to the table, so
+        they go straight from scan to write. Rows of touched keys are merged
+        with the delivery by ``latest_per_key``. Keys compare NULL-safe.
+        """
+        if current is None:
+            return latest_per_key(delivery, self.keys, self.order_col)
+        delivered = delivery.select(*self.keys).distinct()
+        same_key = [current[k].eqNullSafe(delivered[k]) for k in self.keys]
+        untouched = current.join(delivered, same_key, "left_anti")
+        touched = current.join(delivered, same_key, "left_semi")
+        updated = latest_per_key(touched.unionByName(delivery), self.keys, self.order_col)
+        return untouched.unionByName(updated)
+
     def merge(self, delivery: DataFrame) -> int:
         """Merge one delivery and commit a new snapshot; returns its number."""
-        current = self.read()
-        combined = delivery if current is None else current.unionByName(delivery)
-        merged = latest_per_key(combined, self.keys, self.order_col)
+        merged = self.merged_with(self.read(), delivery)
         every = _snapshot_numbers(self.spark, self.path)[0]
         number = (every[-1] if every else 0) + 1
         merged.write.mode("errorifexists").parquet(self._snapshot(number))
