@@ -1,4 +1,8 @@
-"""Row comparison and hand-made extract rows for the tests."""
+"""Row comparison and hand-made extract rows for the tests.
+
+Every row built here is made up for the tests: makes, states, ZIP codes and
+charges are invented values in the extracts' layout.
+"""
 
 from __future__ import annotations
 
