@@ -79,3 +79,14 @@ def test_batch_report_writes_ten_answers_and_reruns_the_same(spark, data_root, s
             assert first[name] == len(lines) - 1
     again = dict(rows_of(report.crash_report_batch(spark, tables, scratch)))
     assert again == first
+
+
+def test_scan_without_header_or_inference_reads_text_columns(spark, scratch):
+    u = units(spark, dict(), dict(UNIT_NBR=2))
+    folder = f"{scratch}/plain"
+    u.write.option("header", "false").csv(folder)
+    plain = csv_files.scan_csv(spark, folder, header=False, infer_schema=False)
+    assert plain.count() == 2
+    assert plain.columns[0] == "_c0" and set(dict(plain.dtypes).values()) == {"string"}
+    inferred = csv_files.scan_csv(spark, folder, header=False, infer_schema=True)
+    assert dict(inferred.dtypes)["_c0"] in ("int", "bigint")

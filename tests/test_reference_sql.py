@@ -107,3 +107,18 @@ def test_sort_desc_returns_rows_in_order(spark, data_root):
     assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
     counts = [r[2] for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+ORDERED = [
+    "fatal_no_airbag_makes", "top_state_without_females", "injury_makes_rank_3_to_5", "alcohol_zip_codes",
+    "speeding_makes", "fatal_driver_own_car_makes", "alcohol_factor_zip_codes", "speeding_makes_by_offence_states",
+    "sort_desc", "top_k",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ranked_answers_come_in_rank_order(spark, data_root, connections, name):
+    job, sql = CASES[name]
+    got = rows_of(job(spark, os.path.join(data_root, "sf0.01")))
+    expected = connections["sf0.01"].execute(sql).fetchall()
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]
