@@ -139,5 +139,8 @@ def write_count_line(count_df: DataFrame, path: str, count_col: str = "count") -
 
 
 def read_count_line(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by ``write_count_line`` back as (label, value)."""
-    return spark.read.schema("label string, value bigint").option("header", "false").csv(path)
+    """Read a folder written by ``write_count_line`` back, as text, into (label, value)."""
+    parts = F.split(F.col("value"), ",", 2)
+    return spark.read.text(path).select(
+        parts.getItem(0).alias("label"), parts.getItem(1).cast("bigint").alias("value")
+    )
