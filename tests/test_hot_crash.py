@@ -52,3 +52,36 @@ def test_pair_analyses_survive_a_pile_up(spark):
     assert rows_of(a.alcohol_zip_codes(persons, units)) == [("07500", HOT_ROWS * HOT_ROWS + OTHER_CRASHES)]
     top = rows_of(a.top_ethnicity_by_body_style(persons, units))
     assert top == [("VAN", "WHITE", HOT_ROWS * HOT_ROWS + OTHER_CRASHES)]
+
+
+def test_pair_output_of_a_pile_up_is_split_across_tasks(spark):
+    """join_inner must emit the pairs; adaptive execution splits the pile-up's join partition."""
+    from crashlens.plans import primitives
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        hot = 4000
+        persons = _generated(spark, PERSON_SCHEMA, PERSON_DEFAULTS, {"PRSN_NBR": F.col("id")}).where(
+            (F.col("CRASH_ID") != 1) | (F.col("PRSN_NBR") < hot)
+        )
+        units = _generated(spark, UNIT_SCHEMA, UNIT_DEFAULTS, {"UNIT_NBR": F.col("id")}).where(
+            (F.col("CRASH_ID") != 1) | (F.col("UNIT_NBR") < 5)
+        )
+        pairs = primitives.join_inner(persons, units)
+        assert len(pairs.collect()) == hot * 5 + OTHER_CRASHES
+        final_plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final_plan
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
