@@ -153,9 +153,15 @@ def endorsement_hit_and_run_units(spark: SparkSession, data_dir: str) -> DataFra
 # --- files: batch report, CSV round trip, single-count answers ----------------------
 
 def crash_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the ten answers under a fresh output root and report their row counts."""
+    """Save the ten answers under a fresh output root, save them again, and report row counts.
+
+    The second run replaces the first run's folders (all made by this job),
+    as a rerun after a stop would, and leaves the same contents.
+    """
     output_root = workspace.fresh_dir(spark, "crash_report_batch")
-    return report.crash_report_batch(spark, _tables(spark, data_dir), output_root)
+    tables = _tables(spark, data_dir)
+    report.write_answers(tables, output_root)
+    return report.crash_report_batch(spark, tables, output_root, replace=True)
 
 
 def crash_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def crash_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     units = _tables(spark, data_dir).units
     folder = workspace.fresh_dir(spark, "crash_csv_roundtrip")
     csv_files.write_csv_table(units, folder)
-    csv_files.write_csv_table(units, folder)
+    csv_files.write_csv_table(units, folder, replace=True)
     return csv_files.read_csv_as(spark, folder, units.schema, "crash_units")
 
 
@@ -179,7 +185,7 @@ def scalar_answer_write(spark: SparkSession, data_dir: str) -> DataFrame:
     count = a.two_wheeler_units(_tables(spark, data_dir).units)
     folder = workspace.fresh_dir(spark, "scalar_answer_write")
     csv_files.write_count_line(count, folder)
-    csv_files.write_count_line(count, folder)
+    csv_files.write_count_line(count, folder, replace=True)
     return csv_files.read_count_line(spark, folder)
 
 

@@ -41,6 +41,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose Spark write was committed."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    return [
+        status.getPath().getName()
+        for status in fs.listStatus(hpath)
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER))
+    ]
+
+
 def _snapshot_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
     """(all snapshot numbers, committed snapshot numbers) under ``path``."""
     fs, hpath = _fs(spark, path)

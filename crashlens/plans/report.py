@@ -1,9 +1,11 @@
 """The batch report: all ten analyses over one dataset, each saved under its name.
 
-Each answer is written to its own folder below an output root with Spark's
-overwrite mode, which commits a folder only when its job succeeds. A rerun,
-including one after a stop part-way, rewrites every folder with the same
-contents, because every answer has a total order and no randomness.
+Each answer is written to its own folder below an output root; Spark commits
+a folder only when its job succeeds. An existing answer folder is an error
+unless the caller asks to replace it, which a job does only for folders its
+own run created. A rerun with ``replace=True``, including one after a stop
+part-way, rewrites every folder with the same contents, because every answer
+has a total order and no randomness.
 """
 
 from __future__ import annotations
@@ -36,14 +38,14 @@ def answer_path(output_root: str, name: str) -> str:
     return f"{output_root.rstrip('/')}/{name}"
 
 
-def write_answers(tables: CrashTables, output_root: str) -> None:
+def write_answers(tables: CrashTables, output_root: str, replace: bool = False) -> None:
     """Compute and save all ten answers; each is small and saved as one file."""
     for name, (compute, is_count) in ANALYSES.items():
         answer = compute(tables)
         if is_count:
-            csv_files.write_count_line(answer, answer_path(output_root, name))
+            csv_files.write_count_line(answer, answer_path(output_root, name), replace=replace)
         else:
-            csv_files.write_csv_table(answer, answer_path(output_root, name), single_file=True)
+            csv_files.write_csv_table(answer, answer_path(output_root, name), single_file=True, replace=replace)
 
 
 def written_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
@@ -59,9 +61,11 @@ def written_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
     return out
 
 
-def crash_report_batch(spark: SparkSession, tables: CrashTables, output_root: str) -> DataFrame:
+def crash_report_batch(
+    spark: SparkSession, tables: CrashTables, output_root: str, replace: bool = False
+) -> DataFrame:
     """Run and save the ten analyses, then report what each folder holds."""
-    write_answers(tables, output_root)
+    write_answers(tables, output_root, replace)
     return written_row_counts(spark, output_root)
 
 

@@ -126,16 +126,22 @@ def table_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
     return out
 
 
-def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a header CSV folder, replacing whatever the folder held."""
+def _mode(replace: bool) -> str:
+    # Replacing deletes the folder's old files, so callers opt in, and only
+    # for folders their own run created; otherwise an existing folder is an error.
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_csv_table(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write a header CSV folder; with ``replace`` a second write replaces the first."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode(_mode(replace)).options(**CSV_OPTIONS).csv(path)
 
 
-def write_count_line(count_df: DataFrame, path: str, count_col: str = "count") -> None:
+def write_count_line(count_df: DataFrame, path: str, count_col: str = "count", replace: bool = False) -> None:
     """Save a one-row count as the single headerless line ``count,<n>``."""
     line = count_df.select(F.lit("count").alias("label"), F.col(count_col).cast("string").alias("value"))
-    line.coalesce(1).write.mode("overwrite").option("header", "false").csv(path)
+    line.coalesce(1).write.mode(_mode(replace)).option("header", "false").csv(path)
 
 
 def read_count_line(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Per crash, the stream keeps the running sum of DEATH_CNT over male killed
 person rows (a streaming aggregation whose state lives in the checkpoint).
 Each micro-batch emits the crashes whose sum changed; those now above the
-threshold are recorded in a small table of crossing crashes, one folder per
-batch id, so a batch replayed after a restart rewrites its own folder with
-the same rows. The answer at any moment is the number of distinct crashes in
-that table.
+threshold are recorded in a small table of crossing crashes, one new folder
+per batch. A batch replayed after a restart is skipped if its folder was
+committed, and otherwise written to a fresh folder; nothing is overwritten,
+and a repeated crash changes nothing because the answer at any moment is the
+number of distinct crashes in that table.
 
 Deaths are never negative, so a crash's sum only grows and a crash, once
 recorded, stays counted. Rows of old crashes that arrive late still update
@@ -17,6 +18,8 @@ can arrive at any time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import vocabulary as v
 from crashlens.plans.analyses import MALE_DEATHS_ABOVE
-from crashlens.plans.record_store import path_exists
+from crashlens.plans.record_store import committed_children, path_exists
 
 
 def _crossings_dir(state_dir: str) -> str:
@@ -53,8 +56,11 @@ def start_fatality_tracking(
     crossings = _crossings_dir(state_dir)
 
     def record(changed: DataFrame, batch_id: int) -> None:
+        prefix = f"batch_{batch_id:010d}_"
+        if any(name.startswith(prefix) for name in committed_children(spark, crossings)):
+            return
         crossed = changed.where(F.col("TOTAL_DEATH") > above).select("CRASH_ID")
-        crossed.coalesce(1).write.mode("overwrite").parquet(f"{crossings}/batch={batch_id}")
+        crossed.coalesce(1).write.mode("errorifexists").parquet(f"{crossings}/{prefix}{uuid.uuid4().hex}")
 
     return (
         totals.writeStream.outputMode("update")
@@ -70,7 +76,7 @@ def current_count(spark: SparkSession, state_dir: str) -> DataFrame:
     crossings = _crossings_dir(state_dir)
     if not path_exists(spark, crossings):
         return spark.range(1).select(F.lit(0).cast("bigint").alias("count"))
-    recorded = spark.read.schema("CRASH_ID bigint, batch bigint").parquet(crossings)
+    recorded = spark.read.schema("CRASH_ID bigint").parquet(f"{crossings}/*")
     return recorded.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -25,7 +25,7 @@ def test_csv_round_trip_keeps_awkward_text_and_microseconds(spark, scratch):
     )
     folder = f"{scratch}/units"
     csv_files.write_csv_table(u.limit(1), folder)
-    csv_files.write_csv_table(u, folder)
+    csv_files.write_csv_table(u, folder, replace=True)
     back = csv_files.read_csv_as(spark, folder, u.schema, "crash_units")
     assert back.schema == u.schema
     assert bag(rows_of(back)) == bag(rows_of(u))
@@ -62,7 +62,7 @@ def test_load_names_the_table_and_column_that_are_missing(spark, scratch):
 def test_count_line_is_one_headerless_line(spark, scratch):
     folder = f"{scratch}/count"
     csv_files.write_count_line(spark.range(1).select(F.lit(5).cast("bigint").alias("count")), folder)
-    csv_files.write_count_line(spark.range(1).select(F.lit(784).cast("bigint").alias("count")), folder)
+    csv_files.write_count_line(spark.range(1).select(F.lit(784).cast("bigint").alias("count")), folder, replace=True)
     assert [r.value for r in spark.read.text(folder).collect()] == ["count,784"]
     assert rows_of(csv_files.read_count_line(spark, folder)) == [("count", 784)]
 
@@ -77,7 +77,9 @@ def test_batch_report_writes_ten_answers_and_reruns_the_same(spark, data_root, s
             assert len(lines) == 1 and lines[0].startswith("count,") and lines[0].split(",")[1].isdigit()
         else:
             assert first[name] == len(lines) - 1
-    again = dict(rows_of(report.crash_report_batch(spark, tables, scratch)))
+    with pytest.raises(Exception, match="already exists"):
+        report.write_answers(tables, scratch)
+    again = dict(rows_of(report.crash_report_batch(spark, tables, scratch, replace=True)))
     assert again == first
 
 
