@@ -24,51 +24,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.latest import latest_per_key
+from crashlens.sources import folders
 
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
-COMMIT_MARKER = "_SUCCESS"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def committed_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` whose Spark write was committed."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    return [
-        status.getPath().getName()
-        for status in fs.listStatus(hpath)
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER))
-    ]
 
 
 def _snapshot_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
     """(all snapshot numbers, committed snapshot numbers) under ``path``."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return [], []
     every, committed = [], []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
+    for name, is_committed in folders.child_folders(spark, path):
         if not name.startswith("v="):
             continue
-        number = int(name[2:])
-        every.append(number)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-        if fs.exists(marker):
-            committed.append(number)
+        every.append(int(name[2:]))
+        if is_committed:
+            committed.append(int(name[2:]))
     return sorted(every), sorted(committed)
 
 

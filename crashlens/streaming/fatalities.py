@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import vocabulary as v
 from crashlens.plans.analyses import MALE_DEATHS_ABOVE
-from crashlens.plans.record_store import committed_children, path_exists
+from crashlens.sources.folders import committed_children, path_exists
 
 
 def _crossings_dir(state_dir: str) -> str:
