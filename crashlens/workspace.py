@@ -19,16 +19,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session, set up for local sessions."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; jobs need a folder shared by the whole cluster"
         )
-    root = tempfile.mkdtemp(prefix="crashlens-")
-    sc.setCheckpointDir(root)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
