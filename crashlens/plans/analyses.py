@@ -295,6 +295,7 @@ def top_car_colours(units: DataFrame, n: int = TOP_COLOURS) -> DataFrame:
 
 
 def speeding_charge_crashes(charges: DataFrame) -> DataFrame:
+    """Crash keys having a charge that mentions speeding."""
     return charges.where(v.is_speeding_charge()).select(r.CRASH_KEY)
 
 
@@ -356,6 +357,7 @@ def speeding_makes(
 
 
 def speeding_makes_sql(top_states_cte: str) -> str:
+    """Reference SQL of the speeding-makes family, given how its top states are chosen."""
     return f"""
 WITH cars AS (SELECT * FROM crash_units WHERE VEH_BODY_STYL_ID IN {s.CAR_STYLES}),
 top_states AS ({top_states_cte}),

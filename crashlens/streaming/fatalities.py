@@ -57,7 +57,7 @@ def start_fatality_tracking(
 
     def record(changed: DataFrame, batch_id: int) -> None:
         prefix = f"batch_{batch_id:010d}_"
-        if any(name.startswith(prefix) for name in committed_children(spark, crossings)):
+        if any(name.startswith(prefix) for name in committed_children(changed.sparkSession, crossings)):
             return
         crossed = changed.where(F.col("TOTAL_DEATH") > above).select("CRASH_ID")
         crossed.coalesce(1).write.mode("errorifexists").parquet(f"{crossings}/{prefix}{uuid.uuid4().hex}")
