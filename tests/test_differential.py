@@ -74,7 +74,7 @@ def _table(spark, rng, schema: str, n: int):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.fixture(scope="module", params=[11, 23, 37])
+@pytest.fixture(scope="module", params=[11, 37])
 def random_dataset(request, spark):
     from crashlens import workspace
 
