@@ -136,7 +136,8 @@ def persons_of_crashes_without_females(persons: DataFrame) -> DataFrame:
 
 def top_state_without_females(persons: DataFrame) -> DataFrame:
     """Licence state with the most person rows among crashes with no female."""
-    remaining = persons_of_crashes_without_females(persons.select(r.CRASH_KEY, "PRSN_GNDR_ID", "DRVR_LIC_STATE_ID"))
+    narrow = persons.select(r.CRASH_KEY, "PRSN_GNDR_ID", "DRVR_LIC_STATE_ID")
+    remaining = persons_of_crashes_without_females(narrow)
     counts = r.count_rows_by(remaining, "DRVR_LIC_STATE_ID", "crash_count")
     return r.top_by_count(counts, "crash_count", "DRVR_LIC_STATE_ID", 1)
 
@@ -285,13 +286,15 @@ SELECT count(*) AS count FROM (
 def top_car_states(units: DataFrame, n: int = TOP_STATES) -> DataFrame:
     """The ``n`` registering states with most car rows; NULL is left out first."""
     cars = units.where(v.is_car() & F.col("VEH_LIC_STATE_ID").isNotNull())
-    return r.top_by_count(r.count_rows_by(cars, "VEH_LIC_STATE_ID", "lic_count"), "lic_count", "VEH_LIC_STATE_ID", n)
+    counts = r.count_rows_by(cars, "VEH_LIC_STATE_ID", "lic_count")
+    return r.top_by_count(counts, "lic_count", "VEH_LIC_STATE_ID", n)
 
 
 def top_car_colours(units: DataFrame, n: int = TOP_COLOURS) -> DataFrame:
     """The ``n`` colours with most car rows; NULL competes for a place."""
     cars = units.where(v.is_car())
-    return r.top_by_count(r.count_rows_by(cars, "VEH_COLOR_ID", "count_color"), "count_color", "VEH_COLOR_ID", n)
+    counts = r.count_rows_by(cars, "VEH_COLOR_ID", "count_color")
+    return r.top_by_count(counts, "count_color", "VEH_COLOR_ID", n)
 
 
 def speeding_charge_crashes(charges: DataFrame) -> DataFrame:
@@ -333,9 +336,12 @@ def makes_of_crashes(units: DataFrame, crashes: DataFrame, count_col: str, n: in
     return r.top_by_count(counts, count_col, "VEH_MAKE_ID", n)
 
 
-def common_colour_and_state_crashes(units: DataFrame, top_states: DataFrame, top_colours: DataFrame) -> DataFrame:
+def common_colour_and_state_crashes(
+    units: DataFrame, top_states: DataFrame, top_colours: DataFrame
+) -> DataFrame:
     """Crash keys having one unit row, of any style, with a listed state and colour."""
-    listed = r.keep_top_values(units.select(r.CRASH_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID"), top_states, "VEH_LIC_STATE_ID")
+    narrow = units.select(r.CRASH_KEY, "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
+    listed = r.keep_top_values(narrow, top_states, "VEH_LIC_STATE_ID")
     listed = r.keep_top_values(listed, top_colours, "VEH_COLOR_ID")
     return listed.select(r.CRASH_KEY)
 

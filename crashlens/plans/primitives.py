@@ -201,7 +201,8 @@ def join_multi_semi(units: DataFrame, charges: DataFrame, persons: DataFrame) ->
 
 JOIN_MULTI_SEMI_SQL = f"""
 SELECT * FROM crash_units u
-WHERE EXISTS (SELECT 1 FROM crash_charges c WHERE c.CRASH_ID = u.CRASH_ID AND contains(upper(c.CHARGE), 'SPEED'))
+WHERE EXISTS (
+    SELECT 1 FROM crash_charges c WHERE c.CRASH_ID = u.CRASH_ID AND contains(upper(c.CHARGE), 'SPEED'))
   AND EXISTS (SELECT 1 FROM crash_persons p WHERE p.CRASH_ID = u.CRASH_ID AND {s.licensed('p')})
 """
 
@@ -287,7 +288,8 @@ def rank_slice(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
     counts = group_count(units)
     sliced = r.slice_by_count(counts, "unit_count", "VEH_MAKE_ID", first, last)
     numbered = r.with_positions(sliced, "unit_count", "VEH_MAKE_ID")
-    return numbered.select((F.col("position") + (first - 1)).cast("int").alias("position"), "VEH_MAKE_ID", "unit_count")
+    position = (F.col("position") + (first - 1)).cast("int").alias("position")
+    return numbered.select(position, "VEH_MAKE_ID", "unit_count")
 
 
 RANK_SLICE_SQL = """
@@ -307,7 +309,8 @@ def top_per_group(units: DataFrame) -> DataFrame:
 TOP_PER_GROUP_SQL = """
 SELECT CRASH_ID, VEH_MAKE_ID, unit_count FROM (
   SELECT *, rank() OVER (PARTITION BY CRASH_ID ORDER BY unit_count DESC) AS rnk
-  FROM (SELECT CRASH_ID, VEH_MAKE_ID, count(*) AS unit_count FROM crash_units GROUP BY CRASH_ID, VEH_MAKE_ID) g
+  FROM (SELECT CRASH_ID, VEH_MAKE_ID, count(*) AS unit_count
+        FROM crash_units GROUP BY CRASH_ID, VEH_MAKE_ID) g
 ) t WHERE rnk = 1
 """
 

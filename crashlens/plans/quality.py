@@ -100,7 +100,8 @@ CRASH_SUMMARY_SQL = """
 WITH stacked AS (
   SELECT CRASH_ID, 1 AS u, 0 AS p, 0 AS c, 0 AS d, 0 AS deaths, 0 AS killed FROM crash_units
   UNION ALL
-  SELECT CRASH_ID, 0, 1, 0, 0, coalesce(DEATH_CNT, 0), CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED' THEN 1 ELSE 0 END
+  SELECT CRASH_ID, 0, 1, 0, 0, coalesce(DEATH_CNT, 0),
+         CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED' THEN 1 ELSE 0 END
   FROM crash_persons
   UNION ALL SELECT CRASH_ID, 0, 0, 1, 0, 0, 0 FROM crash_charges
   UNION ALL SELECT CRASH_ID, 0, 0, 0, 1, 0, 0 FROM crash_damages)

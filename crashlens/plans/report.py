@@ -29,7 +29,10 @@ ANALYSES: dict[str, tuple[Callable[[CrashTables], DataFrame], bool]] = {
     "injury_makes_rank_3_to_5": (lambda t: a.injury_makes_rank_3_to_5(t.persons, t.units), False),
     "top_ethnicity_by_body_style": (lambda t: a.top_ethnicity_by_body_style(t.persons, t.units), False),
     "alcohol_zip_codes": (lambda t: a.alcohol_zip_codes(t.persons, t.units), False),
-    "insured_severe_no_property_damage": (lambda t: a.insured_severe_no_property_damage(t.units, t.damages), True),
+    "insured_severe_no_property_damage": (
+        lambda t: a.insured_severe_no_property_damage(t.units, t.damages),
+        True,
+    ),
     "speeding_makes": (lambda t: a.speeding_makes(t.persons, t.units, t.charges), False),
 }
 
@@ -45,7 +48,8 @@ def write_answers(tables: CrashTables, output_root: str, replace: bool = False)
         if is_count:
             csv_files.write_count_line(answer, answer_path(output_root, name), replace=replace)
         else:
-            csv_files.write_csv_table(answer, answer_path(output_root, name), single_file=True, replace=replace)
+            path = answer_path(output_root, name)
+            csv_files.write_csv_table(answer, path, single_file=True, replace=replace)
 
 
 def written_row_counts(spark: SparkSession, output_root: str) -> DataFrame:

@@ -51,7 +51,8 @@ LIMIT 5
 def crashes_without_females_by_state(persons: DataFrame) -> DataFrame:
     """Per licence state, distinct crashes with no female person and a person of that state."""
     pairs = persons.select(r.CRASH_KEY, "DRVR_LIC_STATE_ID", "PRSN_GNDR_ID")
-    crash_states = a.persons_of_crashes_without_females(pairs).select(r.CRASH_KEY, "DRVR_LIC_STATE_ID").distinct()
+    remaining = a.persons_of_crashes_without_females(pairs)
+    crash_states = remaining.select(r.CRASH_KEY, "DRVR_LIC_STATE_ID").distinct()
     return r.count_rows_by(crash_states, "DRVR_LIC_STATE_ID", "crash_count")
 
 
@@ -85,7 +86,8 @@ def alcohol_factor_zip_codes(persons: DataFrame, units: DataFrame, n: int = a.TO
     """Top driver ZIPs by crashes where alcohol was the recorded factor of the driver's car."""
     alcohol_cars = units.where(v.has_alcohol_factor() & v.is_car()).select(*UNIT_KEY)
     drivers = persons.where(v.is_driver() & F.col("DRVR_ZIP").isNotNull()).select(*UNIT_KEY, "DRVR_ZIP")
-    crash_zips = r.keep_keys_present(drivers, alcohol_cars, UNIT_KEY).select("DRVR_ZIP", r.CRASH_KEY).distinct()
+    own = r.keep_keys_present(drivers, alcohol_cars, UNIT_KEY)
+    crash_zips = own.select("DRVR_ZIP", r.CRASH_KEY).distinct()
     counts = r.count_rows_by(crash_zips, "DRVR_ZIP", "crash_count")
     return r.top_by_count(counts, "crash_count", "DRVR_ZIP", n)
 
@@ -132,8 +134,11 @@ def speeding_makes_by_offence_states(
     persons: DataFrame, units: DataFrame, charges: DataFrame, n: int = a.TOP_MAKES
 ) -> DataFrame:
     """As speeding_makes, with the states ranked by speeding offences of their vehicles."""
+    listed = a.common_colour_and_state_crashes(
+        units, top_offence_states(units, charges), a.top_car_colours(units)
+    )
     qualifying = a.crashes_with_all(
-        a.common_colour_and_state_crashes(units, top_offence_states(units, charges), a.top_car_colours(units)),
+        listed,
         a.speeding_charge_crashes(charges),
         a.licensed_person_crashes(persons),
     )

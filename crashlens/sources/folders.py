@@ -29,11 +29,12 @@ def child_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
-    return [
-        (status.getPath().getName(), bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER))))
-        for status in fs.listStatus(hpath)
-        if status.isDirectory()
-    ]
+    found = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
+            found.append((status.getPath().getName(), bool(fs.exists(marker))))
+    return found
 
 
 def committed_children(spark: SparkSession, path: str) -> list[str]:

@@ -56,7 +56,9 @@ def count_available(
     files_per_batch: int | None = None,
 ) -> None:
     """Process every delivery now present, blocking until done."""
-    query = start_daily_unit_counts(spark, landing_dir, target_dir, checkpoint_dir, schema, lateness, files_per_batch)
+    query = start_daily_unit_counts(
+        spark, landing_dir, target_dir, checkpoint_dir, schema, lateness, files_per_batch
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

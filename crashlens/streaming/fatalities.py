@@ -90,7 +90,9 @@ def track_available(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every delivery now present and return the current answer."""
-    query = start_fatality_tracking(spark, landing_dir, state_dir, checkpoint_dir, schema, above, files_per_batch)
+    query = start_fatality_tracking(
+        spark, landing_dir, state_dir, checkpoint_dir, schema, above, files_per_batch
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
