@@ -4,9 +4,12 @@
     python -m crashlens report --out OUT_ROOT --csv persons=P.csv units=U.csv damages=D.csv \
         charges=C.csv restrictions=R.csv endorsements=E.csv
     python -m crashlens query NAME --parquet DATA_DIR [--show N]
+    python -m crashlens explain NAME --parquet DATA_DIR
 
 The report writes one CSV folder per analysis under OUT_ROOT and prints how
-many rows each holds. A query prints its first rows. Pass --master to run
+many rows each holds. A query prints its first rows; explain prints its
+physical plan (scans with their pushed filters and read columns, exchanges,
+joins, aggregates) without running it. Pass --master to run
 locally; on a cluster, submit with spark-submit and leave it out.
 """
 
@@ -48,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--parquet", required=True, help="folder holding <table>.parquet extracts")
     one.add_argument("--show", type=int, default=20)
 
+    plan = sub.add_parser("explain", help="print a query's physical plan")
+    plan.add_argument("name")
+    plan.add_argument("--parquet", required=True, help="folder holding <table>.parquet extracts")
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "report":
@@ -60,7 +67,11 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):
             raise SystemExit(f"unknown query {args.name!r}")
-        job(spark, args.parquet).show(args.show, truncate=False)
+        df = job(spark, args.parquet)
+        if args.command == "explain":
+            df.explain("formatted")
+        else:
+            df.show(args.show, truncate=False)
     return 0
 
 

@@ -19,3 +19,9 @@ def test_report_command_writes_ten_folders(spark, data_root, scratch, capsys):
     for name in report.ANALYSES:
         assert name in out
         assert spark.read.text(report.answer_path(scratch, name)).count() >= 1
+
+
+def test_explain_command_prints_the_plan(spark, data_root, capsys):
+    assert main(["explain", "alcohol_zip_codes", "--parquet", os.path.join(data_root, "sf0.001")]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "Scan parquet" in out
