@@ -9,7 +9,8 @@
 The report writes one CSV folder per analysis under OUT_ROOT and prints how
 many rows each holds. A query prints its first rows; explain prints its
 physical plan (scans with their pushed filters and read columns, exchanges,
-joins, aggregates) without running it. Pass --master to run
+joins, aggregates) without computing the answer (jobs that save files, such
+as the CSV round trip, still write them to build their plan). Pass --master to run
 locally; on a cluster, submit with spark-submit and leave it out.
 """
 
