@@ -5,6 +5,10 @@ matter are listed in ``RECOMMENDED_CONF`` and apply there too. Adaptive
 execution re-plans joins and partition counts from real shuffle sizes and
 splits skewed join partitions, which is how a crash or make holding a large
 share of the rows stays spread over many tasks.
+
+Python call-site capture for error messages is switched off: it costs an
+extra JVM round trip for every Column function while a plan is built, which
+roughly doubles the driver-side cost of building the larger plans.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
