@@ -75,12 +75,17 @@ def top_per_group(
     return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _in_order(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """``joined`` with ``columns`` in order; a join on keys moves them to the front."""
+    return joined if joined.columns == columns else joined.select(*columns)
+
+
 def keep_keys_present(
     df: DataFrame, other: DataFrame, keys: str | Sequence[str] = CRASH_KEY
 ) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``, each row at most once."""
     keys = _names(keys)
-    return df.join(other.select(*keys).distinct(), on=keys, how="left_semi").select(*df.columns)
+    return _in_order(df.join(other.select(*keys).distinct(), on=keys, how="left_semi"), df.columns)
 
 
 def drop_keys_present(
@@ -91,7 +96,7 @@ def drop_keys_present(
     A NULL key matches nothing, so a row with one is kept.
     """
     keys = _names(keys)
-    return df.join(other.select(*keys).distinct(), on=keys, how="left_anti").select(*df.columns)
+    return _in_order(df.join(other.select(*keys).distinct(), on=keys, how="left_anti"), df.columns)
 
 
 def keep_top_values(
@@ -103,7 +108,7 @@ def keep_top_values(
     so it is broadcast and the large side is filtered without a shuffle.
     """
     listed = F.broadcast(top.select(column).where(F.col(column).isNotNull()))
-    return df.join(listed, on=column, how="left_semi").select(*df.columns)
+    return _in_order(df.join(listed, on=column, how="left_semi"), df.columns)
 
 
 def count_pairs(
