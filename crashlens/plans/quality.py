@@ -16,12 +16,14 @@ PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, all rows and distinct rows (every column compared, NULL equal to NULL).
 
-    Each table is grouped once by all of its columns: the number of groups
-    is the distinct rows and the sum of group sizes is all rows, so one
-    shuffle (after map-side partial aggregation) answers both.
+    Each table is grouped once by its whole row (one struct key; NULL fields
+    compare equal in grouping): the number of groups is the distinct rows and
+    the sum of group sizes is all rows, so one shuffle (after map-side partial
+    aggregation) answers both.
     """
     parts = [
-        df.groupBy(*df.columns)
+        df.select(F.struct("*").alias("_row"))
+        .groupBy("_row")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
