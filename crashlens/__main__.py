@@ -22,7 +22,7 @@ import sys
 from crashlens import jobs
 from crashlens.plans import report
 from crashlens.session import build_session
-from crashlens.sources import csv_files
+from crashlens.sources import csv_files, folders
 from crashlens.sources.tables import CrashTables
 
 
@@ -63,6 +63,14 @@ def main(argv: list[str] | None = None) -> int:
             tables = CrashTables.from_folder(spark, args.parquet)
         else:
             tables = csv_files.load_crash_csvs(spark, _parse_mapping(args.csv))
+        taken = [
+            name for name in report.ANALYSES
+            if folders.path_exists(spark, report.answer_path(args.out, name))
+        ]
+        if taken:
+            raise SystemExit(
+                f"{args.out} already holds answers ({', '.join(taken)}); choose a new output root"
+            )
         report.crash_report_batch(spark, tables, args.out).show(truncate=False)
     else:
         job = getattr(jobs, args.name, None)

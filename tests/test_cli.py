@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from crashlens.__main__ import main
 from crashlens.plans import report
 
@@ -19,6 +21,8 @@ def test_report_command_writes_ten_folders(spark, data_root, scratch, capsys):
     for name in report.ANALYSES:
         assert name in out
         assert spark.read.text(report.answer_path(scratch, name)).count() >= 1
+    with pytest.raises(SystemExit, match="already holds answers"):
+        main(["report", "--parquet", os.path.join(data_root, "sf0.001"), "--out", scratch])
 
 
 def test_explain_command_prints_the_plan(spark, data_root, capsys):
