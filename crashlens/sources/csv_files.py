@@ -8,6 +8,12 @@ looks numeric (ZIP codes with leading zeros) as text.
 Writing uses options that make the files read back unchanged: values are not
 trimmed, quotes are doubled, and timestamps keep their microseconds and
 offset.
+
+Text may hold line breaks (charge narratives), so files are read in
+multi-line mode by default: a quoted value may then span lines. Spark cannot
+split a single file in that mode, so parallelism comes from the number of
+files; pass ``multi_line=False`` for extracts known to have no line breaks
+to let Spark split very large files.
 """
 
 from __future__ import annotations
@@ -61,7 +67,13 @@ KNOWN_TYPES = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    header: bool = True,
+    infer_schema: bool = True,
+    multi_line: bool = True,
+) -> DataFrame:
     """Read a CSV file or folder, optionally inferring column types.
 
     Inference costs an extra pass over the data and turns ZIP codes into
@@ -70,30 +82,38 @@ def scan_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
     return (
         spark.read.options(**{**CSV_OPTIONS, "header": str(header).lower()})
         .option("inferSchema", str(infer_schema).lower())
+        .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
 
 
-def _as_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+def _as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("inferSchema", "false")
+        .option("multiLine", str(multi_line).lower())
+        .csv(path)
+    )
 
 
-def read_csv_as(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
+def read_csv_as(
+    spark: SparkSession, path: str, schema: T.StructType, table: str = "table", multi_line: bool = True
+) -> DataFrame:
     """Read a header CSV by column name into ``schema``; bad values become NULL."""
-    raw = _as_text(spark, path)
+    raw = _as_text(spark, path, multi_line)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{table} at {path} lacks column {missing[0]}")
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_crash_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_crash_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read one crash extract from header CSV, checking its required columns.
 
     Every column of the file is kept, in the file's order; known numeric and
     time columns are cast, the rest stay text.
     """
-    raw = _as_text(spark, path)
+    raw = _as_text(spark, path, multi_line)
     for column in REQUIRED_COLUMNS[table]:
         if column not in raw.columns:
             raise ValueError(f"{table} at {path} lacks required column {column}")
@@ -105,12 +125,17 @@ def read_crash_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def load_crash_csvs(spark: SparkSession, paths: Mapping[str, str]) -> t.CrashTables:
+def load_crash_csvs(
+    spark: SparkSession, paths: Mapping[str, str], multi_line: bool = True
+) -> t.CrashTables:
     """Load extracts from a mapping of short names (persons, units, ...) to CSV paths."""
     unknown = sorted(set(paths) - set(t.SHORT_NAMES))
     if unknown:
         raise ValueError(f"unknown table name {unknown[0]}; expected one of {sorted(t.SHORT_NAMES)}")
-    loaded = {short: read_crash_csv(spark, path, t.SHORT_NAMES[short]) for short, path in paths.items()}
+    loaded = {
+        short: read_crash_csv(spark, path, t.SHORT_NAMES[short], multi_line)
+        for short, path in paths.items()
+    }
     return t.CrashTables(**loaded)
 
 

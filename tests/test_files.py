@@ -15,10 +15,11 @@ from tests.helpers import bag, damages, persons, rows_of, units
 
 
 def test_csv_round_trip_keeps_awkward_text_and_microseconds(spark, scratch):
-    # Made-up rows with commas, quotes, stray spaces, accents, NULLs and repeats.
+    # Made-up rows with commas, quotes, line breaks, backslashes, stray spaces, accents, NULLs, repeats.
     u = units(
         spark,
         dict(VEH_BODY_STYL_ID="PASSENGER CAR, 4-DOOR", VEH_MOD_ID='  SAY "HI"  '),
+        dict(UNIT_NBR=4, VEH_MOD_ID="FIRST LINE\nSECOND, LINE", VEH_MAKE_ID="BACK\\SLASH"),
         dict(UNIT_NBR=2, VEH_MOD_ID="CÔTE – ÉTÉ", VEH_MAKE_ID=None, VEH_MOD_YEAR=None),
         dict(UNIT_NBR=2, VEH_MOD_ID="CÔTE – ÉTÉ", VEH_MAKE_ID=None, VEH_MOD_YEAR=None),
         dict(UNIT_NBR=3, REPORTED_TS=dt.datetime(2023, 1, 2, 3, 4, 5, 6)),
