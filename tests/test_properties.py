@@ -44,3 +44,21 @@ def test_latest_per_key_keeps_a_row_with_the_greatest_time(spark, rows):
     for k, (t, v) in got.items():
         assert t == max(tt for kk, tt, _ in rows if kk == k)
         assert (k, t, v) in rows
+
+
+TEXT = st.text(
+    alphabet=st.sampled_from(list('ab ,"\\\n\r\tÉé–ß') + [" "]), max_size=12
+)
+
+
+@SLOW
+@given(values=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=8))
+def test_csv_round_trip_keeps_generated_text(spark, values):
+    from crashlens import workspace
+    from crashlens.sources import csv_files
+
+    df = spark.createDataFrame(list(enumerate(values)), "id bigint, t string")
+    folder = workspace.fresh_dir(spark, "csv-property")
+    csv_files.write_csv_table(df, folder)
+    back = dict(rows_of(csv_files.read_csv_as(spark, folder, df.schema)))
+    assert back == {i: (None if v == "" else v) for i, v in enumerate(values)}
