@@ -41,3 +41,33 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
     plan = _plan(jobs.multi_male_fatality_crashes(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<CRASH_ID:bigint,PRSN_INJRY_SEV_ID:string,PRSN_GNDR_ID:string,DEATH_CNT:bigint>" in plan
     assert "PushedFilters: [IsNotNull(PRSN_GNDR_ID), IsNotNull(PRSN_INJRY_SEV_ID), EqualTo(PRSN_GNDR_ID,MALE)" in plan
+
+
+def _broadcast_subtrees(plan: str) -> list[str]:
+    """The plan text under each BroadcastExchange node."""
+    lines = plan.splitlines()
+    subtrees = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" not in line:
+            continue
+        depth = line.index("BroadcastExchange")
+        body = []
+        for below in lines[i + 1 :]:
+            stripped = below.lstrip(" :|+-")
+            if not stripped or len(below) - len(stripped) <= depth:
+                break
+            body.append(below)
+        subtrees.append("\n".join(body))
+    return subtrees
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_only_limited_lists_are_broadcast(spark, data_root, name):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    for subtree in _broadcast_subtrees(plan):
+        assert "TakeOrderedAndProject" in subtree or "GlobalLimit" in subtree, subtree
