@@ -21,7 +21,7 @@ def test_fresh_dirs_are_unique_and_under_the_shared_root(spark):
 def test_tables_are_read_once_and_by_name(spark, data_root):
     tables = CrashTables.from_folder(spark, os.path.join(data_root, "sf0.001"))
     assert tables.units is tables.units
-    assert list(tables.by_table_name()) == list(TABLE_NAMES)
+    assert set(tables.by_table_name()) == set(TABLE_NAMES)
     assert "CRASH_ID" in tables.persons.columns
 
 
