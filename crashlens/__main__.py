@@ -5,6 +5,7 @@
         charges=C.csv restrictions=R.csv endorsements=E.csv
     python -m crashlens query NAME --parquet DATA_DIR [--show N]
     python -m crashlens explain NAME --parquet DATA_DIR
+    python -m crashlens list
 
 The report writes one CSV folder per analysis under OUT_ROOT and prints how
 many rows each holds. A query prints its first rows; explain prints its
@@ -36,6 +37,14 @@ def _parse_mapping(pairs: list[str]) -> dict[str, str]:
     return mapping
 
 
+def query_names() -> list[str]:
+    """Names of the jobs in ``crashlens.jobs`` that take (spark, data_dir)."""
+    return sorted(
+        name for name, value in vars(jobs).items()
+        if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == jobs.__name__
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
@@ -56,7 +65,12 @@ def main(argv: list[str] | None = None) -> int:
     plan.add_argument("name")
     plan.add_argument("--parquet", required=True, help="folder holding <table>.parquet extracts")
 
+    sub.add_parser("list", help="print the names of the queries")
+
     args = parser.parse_args(argv)
+    if args.command == "list":
+        print("\n".join(query_names()))
+        return 0
     spark = build_session(args.master)
     if args.command == "report":
         if args.parquet:

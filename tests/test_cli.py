@@ -29,3 +29,9 @@ def test_explain_command_prints_the_plan(spark, data_root, capsys):
     assert main(["explain", "alcohol_zip_codes", "--parquet", os.path.join(data_root, "sf0.001")]) == 0
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "Scan parquet" in out
+
+
+def test_list_command_names_the_queries(capsys):
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "speeding_makes" in names and "join_inner" in names and "main" not in names
