@@ -27,7 +27,8 @@ from crashlens.llm.shared import join_spans, text_slices, written
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-SUFFIXES_EACH = 2_000_000  # suffixes ordered in one task
+SUFFIXES_EACH = 1_000_000  # suffixes ordered in one task
+SLICE_BYTES = 1_000_000  # hashing needs about a hundred times the memory of a slice
 
 
 class RollingHash:
@@ -107,7 +108,7 @@ def find_segments(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, slice_texts in text_slices(batch):
+            for ids, slice_texts in text_slices(batch, SLICE_BYTES):
                 data, ends = _joined(slice_texts)
                 anchor, segment, first, sizes = segments(data, ends, length)
                 row = np.searchsorted(ends, first, side="right")
@@ -149,7 +150,7 @@ def mark_partly_alike(texts: DataFrame, partial: DataFrame, length: int, keep_fi
     def order_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for ids, slice_texts in text_slices(batch):
+            for ids, slice_texts in text_slices(batch, SLICE_BYTES):
                 data, ends = _joined(slice_texts)
                 own = batch.column(2).slice(done, len(ids))
                 done += len(ids)
@@ -284,7 +285,7 @@ def remove_repeated(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for ids, slice_texts in text_slices(batch):
+            for ids, slice_texts in text_slices(batch, SLICE_BYTES):
                 own = batch.column(2).slice(done, len(ids)).to_pylist()
                 done += len(ids)
                 rows = []

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from crashlens import workspace
 
-# Text is handed to the per-batch code in slices of about this many characters, so that
+# Text is handed to the per-batch code in slices of about this many bytes, so that
 # one very long text or a batch of many long ones never needs memory for a whole partition.
-SLICE_CHARS = 4_000_000
+SLICE_BYTES = 4_000_000
 BROADCAST_BYTES = 64 << 20
 
 
@@ -78,7 +78,7 @@ def append_columns(docs: DataFrame, text_col: str, schema: str, function: Callab
     return docs.mapInArrow(run, f"{fields}, {schema}")
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
     """The (ids, texts) of a two-column batch in slices of bounded size."""
     ids, texts = batch.column(0), batch.column(1)
     if not len(ids):
@@ -87,7 +87,7 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     start = 0
     while start < len(ids):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_CHARS, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
         yield ids.slice(start, stop - start), texts.slice(start, stop - start).to_pylist()
         start = stop
 
