@@ -234,10 +234,11 @@ class PieceEncoder:
                     continue
                 plain = self._plain(piece)
                 first = len(words)
-                if piece.isalpha():  # one word; most pieces are
+                letters = piece if self.keeps_space else plain
+                if letters.isalpha():  # one word; most pieces are
                     words.append(plain.encode())
-                elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-                    words += (plain[:-1].encode(), piece[-1].encode())
+                elif letters[-1:] in (".", ",") and letters[:-1].isalpha():
+                    words += (plain[:-1].encode(), letters[-1].encode())
                 else:
                     words += [w.encode() for w in self.words.findall(plain)]
                 spans.append((k, first, len(words)))
