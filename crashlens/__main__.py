@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--out", required=True, help="output root; one folder per answer")
     source = rep.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", help="folder holding <table>.parquet extracts")
+    rep.add_argument("--replace", action="store_true", help="replace the answer folders of an earlier run")
     source.add_argument("--csv", nargs="+", metavar="NAME=PATH", help="header CSV extracts by short name")
 
     one = sub.add_parser("query", help="run one query and print its first rows")
@@ -81,11 +82,11 @@ def main(argv: list[str] | None = None) -> int:
             name for name in report.ANALYSES
             if folders.path_exists(spark, report.answer_path(args.out, name))
         ]
-        if taken:
+        if taken and not args.replace:
             raise SystemExit(
-                f"{args.out} already holds answers ({', '.join(taken)}); choose a new output root"
+                f"{args.out} already holds answers ({', '.join(taken)}); choose a new output root or pass --replace"
             )
-        report.crash_report_batch(spark, tables, args.out).show(truncate=False)
+        report.crash_report_batch(spark, tables, args.out, replace=args.replace).show(truncate=False)
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):

@@ -56,9 +56,8 @@ def written_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """Per saved answer, the data rows its folder holds (header excluded)."""
     parts = []
     for name, (_, is_count) in ANALYSES.items():
-        lines = spark.read.text(answer_path(output_root, name)).agg(F.count(F.lit(1)).alias("n"))
-        data_rows = F.col("n") if is_count else F.greatest(F.col("n") - 1, F.lit(0))
-        parts.append(lines.select(F.lit(name).alias("answer"), data_rows.cast("bigint").alias("row_count")))
+        rows = csv_files.scan_csv(spark, answer_path(output_root, name), header=not is_count, infer_schema=False)
+        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("answer"), "row_count"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -68,7 +67,12 @@ def written_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
 def crash_report_batch(
     spark: SparkSession, tables: CrashTables, output_root: str, replace: bool = False
 ) -> DataFrame:
-    """Run and save the ten analyses, then report what each folder holds."""
+    """Run and save the ten analyses, then report what each folder holds.
+
+    All six extracts are opened first, so a dataset that lacks one fails before
+    anything is written.
+    """
+    tables.by_table_name()
     write_answers(tables, output_root, replace)
     return written_row_counts(spark, output_root)
 

@@ -34,6 +34,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
+    # A file of a folder whose header differs from the first one's fails instead of being read by position.
+    "enforceSchema": "false",
 }
 
 # Columns each extract must carry for the analyses to run.
@@ -46,11 +48,12 @@ REQUIRED_COLUMNS = {
     t.UNITS: (
         "CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
         "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "CONTRIB_FACTR_1_ID",
+        "CRASH_TS", "REPORTED_TS",
     ),
     t.CHARGES: ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE"),
     t.DAMAGES: ("CRASH_ID",),
-    t.RESTRICTIONS: ("CRASH_ID", "UNIT_NBR"),
-    t.ENDORSEMENTS: ("CRASH_ID", "UNIT_NBR"),
+    t.RESTRICTIONS: ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_RESTRIC_ID"),
+    t.ENDORSEMENTS: ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_ENDORS_ID"),
 }
 
 # Types of the codebook's non-text columns; every other column is text.

@@ -40,3 +40,9 @@ def child_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` whose Spark write was committed."""
     return [name for name, committed in child_folders(spark, path) if committed]
+
+
+def matching_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that hold a file matching a glob pattern, in order of name."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(hpath) or [])

@@ -18,8 +18,6 @@ can arrive at any time.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import vocabulary as v
 from crashlens.plans.analyses import MALE_DEATHS_ABOVE
-from crashlens.sources.folders import committed_children, path_exists
+from crashlens.streaming.batches import is_written, read_batches, write_batch
 
 
 def _crossings_dir(state_dir: str) -> str:
@@ -56,11 +54,11 @@ def start_fatality_tracking(
     crossings = _crossings_dir(state_dir)
 
     def record(changed: DataFrame, batch_id: int) -> None:
-        prefix = f"batch_{batch_id:010d}_"
-        if any(name.startswith(prefix) for name in committed_children(changed.sparkSession, crossings)):
+        if is_written(changed.sparkSession, crossings, batch_id):
             return
         crossed = changed.where(F.col("TOTAL_DEATH") > above).select("CRASH_ID")
-        crossed.coalesce(1).write.mode("errorifexists").parquet(f"{crossings}/{prefix}{uuid.uuid4().hex}")
+        # Only the few crossing crashes are gathered, after the totals are done in parallel.
+        write_batch(crossed.repartition(1), crossings, batch_id)
 
     return (
         totals.writeStream.outputMode("update")
@@ -73,10 +71,7 @@ def start_fatality_tracking(
 
 def current_count(spark: SparkSession, state_dir: str) -> DataFrame:
     """The answer now: one row, ``count``, of crashes above the threshold."""
-    crossings = _crossings_dir(state_dir)
-    if not path_exists(spark, crossings):
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("count"))
-    recorded = spark.read.schema("CRASH_ID bigint").parquet(f"{crossings}/*")
+    recorded = read_batches(spark, _crossings_dir(state_dir), T.StructType([T.StructField("CRASH_ID", T.LongType())]))
     return recorded.select("CRASH_ID").distinct().agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -1,27 +1,32 @@
 """Streaming ingest of unit deliveries into an append-only table without repeats.
 
-Delivery files land in a folder in arrival (REPORTED_TS) order. The stream
-drops rows equal in every column to a row already ingested and appends the
-rest to a Parquet table. Exactly-once comes from Spark itself: the file
-source and the file sink both log their progress in the checkpoint, and the
-de-duplication state lives in the checkpoint's state store, so a job stopped
-at any point and restarted from its checkpoint neither loses nor repeats a
-row.
-
-The state is bounded by a watermark on REPORTED_TS. An exact repeat shares
-its REPORTED_TS with the original, so once the watermark has passed that time
-no copy can still be new; keeping only rows inside the watermark delay is
-enough, however large the table grows. Deliveries must arrive in REPORTED_TS
-order to within that delay.
+Rows equal in every column to a row already in the table are dropped, the rest
+are appended. An exact repeat shares its REPORTED_TS with the original, so the
+table is partitioned by the day of that time, and each batch is compared only
+with the rows of its own days. That needs no state and no bound on how late or in
+which order rows arrive. Every batch is written exactly once, so a job that is
+stopped at any point and restarted neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_DELAY = "1 day"
+from crashlens.streaming.batches import is_written, read_batches, write_batch
+
+DAY = "reported_day"
+
+
+def read_units(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
+    """The ingested rows, with the columns of the extract."""
+    return read_batches(spark, target_dir, _stored(schema)).select(*schema.fieldNames())
+
+
+def _stored(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(DAY, T.LongType())])
 
 
 def start_unit_ingest(
@@ -30,20 +35,26 @@ def start_unit_ingest(
     target_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    delay: str = DEFAULT_DELAY,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting every delivery now in ``landing_dir``; the query stops when done."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(landing_dir)
-    fresh = rows.withWatermark("REPORTED_TS", delay).dropDuplicates(rows.columns)
+    # Days since 1970 in UTC, whatever the session's time zone.
+    rows = reader.parquet(landing_dir).withColumn(DAY, F.expr("unix_micros(REPORTED_TS) div 86400000000"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if is_written(session, target_dir, batch_id):
+            return
+        days = [row[DAY] for row in batch.select(DAY).distinct().collect()]  # the days of one batch
+        there = read_batches(session, target_dir, _stored(schema)).where(F.col(DAY).isin(days))
+        write_batch(batch.select(*there.columns).subtract(there), target_dir, batch_id, partition_by=DAY)
+
     return (
-        fresh.writeStream.format("parquet")
-        .option("path", target_dir)
+        rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -55,11 +66,10 @@ def ingest_available(
     target_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    delay: str = DEFAULT_DELAY,
     files_per_batch: int | None = None,
 ) -> None:
     """Ingest every delivery now present, blocking until it is in the table."""
-    query = start_unit_ingest(spark, landing_dir, target_dir, checkpoint_dir, schema, delay, files_per_batch)
+    query = start_unit_ingest(spark, landing_dir, target_dir, checkpoint_dir, schema, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -67,5 +67,5 @@ def test_stream_ingest_with_a_restart_after_every_delivery(spark, scratch):
     for i, part in enumerate(_deliveries(rows, 4)):
         spark.createDataFrame(part, UNIT_SCHEMA).coalesce(1).write.parquet(f"{landing}/d{i}")
         unit_ingest.ingest_available(spark, f"{landing}/*", target, checkpoint, schema, files_per_batch=1)
-    got = rows_of(spark.read.schema(schema).parquet(target))
+    got = rows_of(unit_ingest.read_units(spark, target, schema))
     assert bag(got) == bag(set(rows))

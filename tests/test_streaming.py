@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from crashlens.plans import analyses as a
 from crashlens.streaming import daily_counts, fatalities, unit_ingest
 from tests.helpers import bag, persons, rows_of, units
@@ -28,7 +26,7 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, scratch):
     unit_ingest.ingest_available(spark, f"{landing}/*", target, checkpoint, schema, files_per_batch=1)
     _land(third, f"{landing}/d3")
     unit_ingest.ingest_available(spark, f"{landing}/*", target, checkpoint, schema, files_per_batch=1)
-    got = spark.read.schema(schema).parquet(target)
+    got = unit_ingest.read_units(spark, target, schema)
     expected = first.unionByName(second).unionByName(third).distinct()
     assert bag(rows_of(got)) == bag(rows_of(expected))
 
@@ -58,21 +56,32 @@ def _day(d: int) -> dt.datetime:
     return dt.datetime(2022, 1, d, 10)
 
 
-def test_daily_counts_drop_rows_later_than_the_lateness(spark, scratch):
-    first = units(spark, *[dict(UNIT_NBR=i, CRASH_TS=_day(1)) for i in range(3)], dict(UNIT_NBR=9, CRASH_TS=_day(2)))
-    moved_on = units(spark, dict(UNIT_NBR=5, CRASH_TS=_day(20)))
-    # A row for day 1 arriving after the stream has moved to day 20: too late, dropped.
-    late = units(spark, dict(UNIT_NBR=6, CRASH_TS=_day(1)), dict(UNIT_NBR=7, CRASH_TS=_day(30)))
-    schema = first.schema
-    landing, target, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint"
+def test_daily_counts_leave_out_late_reports_at_any_batch_size(spark, scratch):
+    def unit(number, crash, reported):
+        return dict(UNIT_NBR=number, CRASH_TS=_day(crash), REPORTED_TS=_day(reported))
+
+    first = units(spark, unit(1, 1, 1), unit(2, 1, 3), unit(3, 1, 4), unit(4, 20, 20))
+    second = units(spark, unit(5, 1, 2), unit(6, 20, 23), unit(7, 31, 31))
+    landing = f"{scratch}/landing"
     _land(first, f"{landing}/d1")
-    _land(moved_on, f"{landing}/d2")
-    daily_counts.count_available(spark, f"{landing}/*", target, checkpoint, schema, lateness="2 days", files_per_batch=1)
-    _land(late, f"{landing}/d3")
-    _land(units(spark, dict(UNIT_NBR=8, CRASH_TS=_day(31))), f"{landing}/d4")
-    daily_counts.count_available(spark, f"{landing}/*", target, checkpoint, schema, lateness="2 days", files_per_batch=1)
-    table = spark.read.schema("crash_day date, unit_count bigint").parquet(target)
-    got = dict(rows_of(table.select(F.col("crash_day").cast("string"), "unit_count")))
-    assert got["2022-01-01"] == 3
-    assert got["2022-01-02"] == 1
-    assert got["2022-01-20"] == 1
+    _land(second, f"{landing}/d2")
+    expected = sorted(rows_of(daily_counts.count_by_day(first.unionByName(second), 2)))
+    assert [n for _, n in expected] == [3, 1, 1]
+    for files in (None, 1):
+        place = f"{scratch}/{files}"
+        got = daily_counts.count_available(
+            spark, f"{landing}/*", f"{place}/table", f"{place}/checkpoint", first.schema, 2, files
+        )
+        assert sorted(rows_of(got)) == expected
+
+
+def test_ingest_keeps_every_row_of_an_unordered_delivery(spark, scratch):
+    days = [dt.datetime(2022, 1 + k * 7 % 12, 1 + k % 28) for k in range(120)]
+    rows = units(spark, *[dict(UNIT_NBR=k % 100, REPORTED_TS=days[k % 100]) for k in range(120)])
+    landing, target = f"{scratch}/landing", f"{scratch}/table"
+    rows.repartition(6).write.parquet(f"{landing}/d1")
+    unit_ingest.ingest_available(spark, f"{landing}/*", target, f"{scratch}/checkpoint", rows.schema, files_per_batch=1)
+    assert bag(rows_of(unit_ingest.read_units(spark, target, rows.schema))) == bag(rows_of(rows.distinct()))
+    # A lost checkpoint replays batches that are committed: nothing is added.
+    unit_ingest.ingest_available(spark, f"{landing}/*", target, f"{scratch}/second", rows.schema, files_per_batch=1)
+    assert unit_ingest.read_units(spark, target, rows.schema).count() == 100
