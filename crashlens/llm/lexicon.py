@@ -25,8 +25,9 @@ COUNTED_AT_ONCE = 500_000
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
-    """The ``size`` most frequent space-delimited words of all texts, ties in word order.
+    """The space-delimited words that make up at least 1 in ``size`` of all words, in word order.
 
+    There can be no more than ``size`` of them, so they fit on the driver.
     Each task counts its own words first, so a word reaches the shuffle once
     per task (or per half million different words).
     """
@@ -49,6 +50,9 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
                     yield out()
         yield out()
 
+    filled = F.coalesce(F.col(text_col), F.lit(""))
+    spaces = F.char_length(filled) - F.char_length(F.replace(filled, F.lit(" "), F.lit("")))
+    total = docs.agg(F.sum(spaces + 1)).first()[0] or 0
     texts = docs.select(F.lit(0).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = (
         texts.mapInArrow(count, "word string, n long")
@@ -56,8 +60,7 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
-    top = counts.orderBy(F.desc("n"), "word").limit(size)
-    return [row.word for row in top.collect()]  # at most ``size`` words
+    return sorted(row.word for row in counts.where(F.col("n") * size >= total).select("word").collect())
 
 
 def compile_lexicon(entries: dict[str, bytes]) -> bytes:
@@ -155,16 +158,16 @@ def encode_and_decode(
     vocabulary: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    lexicon_size: int = 50_000,
+    lexicon_size: int = 200_000,
 ) -> DataFrame:
     """Token ids of every whole text and the text they decode to.
 
     Returns one row per row of ``docs``: the id, ``ids`` (token ids as
     little-endian unsigned 32-bit integers) and ``decoded``. A null or empty
     text has no ids and decodes to an empty text. ``vocabulary`` is the path of
-    a byte-level BPE file, read once here; the lexicon holds the
-    ``lexicon_size`` most frequent words of all texts, a bound on its size only:
-    the ids never depend on it.
+    a byte-level BPE file, read once here; the lexicon holds
+    the words that make up at least 1 in ``lexicon_size`` of all words. The ids never
+    depend on it.
     """
     encoder = _encoder_of(docs, vocabulary, text_col, lexicon_size)
 
@@ -181,7 +184,7 @@ def encoding_digests(
     vocabulary: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    lexicon_size: int = 50_000,
+    lexicon_size: int = 200_000,
 ) -> DataFrame:
     """As ``encode_and_decode``, but only the token count and SHA-256 digests leave the task."""
     encoder = _encoder_of(docs, vocabulary, text_col, lexicon_size)
