@@ -2,8 +2,8 @@
 
 Rows equal in every column to a row already in the table are dropped, the rest
 are appended. An exact repeat shares its REPORTED_TS with the original, so the
-table is partitioned by the day of that time, and each batch is compared only
-with the rows of its own days. That needs no state and no bound on how late or in
+table is partitioned by that time in periods of 30 days, and each batch is compared
+only with the rows of its own periods. That needs no state and no bound on how late or in
 which order rows arrive. Every batch is written exactly once, so a job that is
 stopped at any point and restarted neither loses nor repeats a row.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.streaming.batches import is_written, read_batches, write_batch
 
-DAY = "reported_day"
+PERIOD = "reported_period"
+PERIOD_MICROS = 30 * 86_400_000_000
 
 
 def read_units(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
@@ -26,7 +27,7 @@ def read_units(spark: SparkSession, target_dir: str, schema: T.StructType) -> Da
 
 
 def _stored(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(DAY, T.LongType())])
+    return T.StructType([*schema.fields, T.StructField(PERIOD, T.LongType())])
 
 
 def start_unit_ingest(
@@ -41,16 +42,16 @@ def start_unit_ingest(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Days since 1970 in UTC, whatever the session's time zone.
-    rows = reader.parquet(landing_dir).withColumn(DAY, F.expr("unix_micros(REPORTED_TS) div 86400000000"))
+    # Counted from 1970 in UTC, whatever the session's time zone.
+    rows = reader.parquet(landing_dir).withColumn(PERIOD, F.expr(f"unix_micros(REPORTED_TS) div {PERIOD_MICROS}"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if is_written(session, target_dir, batch_id):
             return
-        days = [row[DAY] for row in batch.select(DAY).distinct().collect()]  # the days of one batch
-        there = read_batches(session, target_dir, _stored(schema)).where(F.col(DAY).isin(days))
-        write_batch(batch.select(*there.columns).subtract(there), target_dir, batch_id, partition_by=DAY)
+        periods = [row[PERIOD] for row in batch.select(PERIOD).distinct().collect()]  # those of one batch
+        there = read_batches(session, target_dir, _stored(schema)).where(F.col(PERIOD).isin(periods))
+        write_batch(batch.select(*there.columns).subtract(there), target_dir, batch_id, partition_by=PERIOD)
 
     return (
         rows.writeStream.foreachBatch(append)
