@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import workspace
 from crashlens.plans import analyses as a
+from crashlens.plans import clean_store, death_patterns, injury_risk
 from crashlens.plans import estimates as e
 from crashlens.plans import licensing
 from crashlens.plans import primitives as p
@@ -327,3 +328,20 @@ def string_contains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_ends_with(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.string_ends_with(_tables(spark, data_dir).units)
+
+
+# --- learned from the extracts, and the linked store --------------------------------
+
+def killed_person_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return death_patterns.killed_person_patterns(t.persons, t.units)
+
+
+def injury_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return injury_risk.injury_risk_scores(t.persons, t.units)
+
+
+def crash_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = clean_store.CleanStore(spark, workspace.fresh_dir(spark, "crash_store"))
+    return store.rebuild(_tables(spark, data_dir).by_table_name())
