@@ -8,9 +8,8 @@ Catalyst can plan it well at any size:
 * top-N lists end in ``orderBy(...).limit(n)``, planned as a bounded
   ``TakeOrderedAndProject`` rather than a global sort;
 * semi and anti joins are written as such, never as an inner join to a
-  ``distinct`` key set; their key side is de-duplicated first, which Spark
-  does map-side and in the same shuffle the join needs, so a key repeated
-  millions of times reaches the join once;
+  ``distinct`` key set: an aggregate on one side would keep Spark from
+  splitting a crash with very many rows over several tasks;
 * only lists whose size is fixed by a ``limit`` are broadcast.
 """
 
@@ -85,7 +84,7 @@ def keep_keys_present(
 ) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``, each row at most once."""
     keys = _names(keys)
-    return _in_order(df.join(other.select(*keys).distinct(), on=keys, how="left_semi"), df.columns)
+    return _in_order(df.join(other.select(*keys), on=keys, how="left_semi"), df.columns)
 
 
 def drop_keys_present(
@@ -96,7 +95,7 @@ def drop_keys_present(
     A NULL key matches nothing, so a row with one is kept.
     """
     keys = _names(keys)
-    return _in_order(df.join(other.select(*keys).distinct(), on=keys, how="left_anti"), df.columns)
+    return _in_order(df.join(other.select(*keys), on=keys, how="left_anti"), df.columns)
 
 
 def keep_top_values(

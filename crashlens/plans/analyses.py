@@ -129,16 +129,19 @@ WHERE u.VEH_HNR_FL = 'Y' AND EXISTS (
 
 # --- top_state_without_females ----------------------------------------------------
 
-def persons_of_crashes_without_females(persons: DataFrame) -> DataFrame:
-    """Person rows of crashes in which no person is recorded as female."""
-    return r.drop_keys_present(persons, persons.where(v.is_female()))
+def states_of_crashes_without_females(persons: DataFrame) -> DataFrame:
+    """Per crash without a person recorded as female, its licence states with their person rows.
+
+    Counted before the join, so a crash with very many persons enters it with one row per state.
+    """
+    per_state = r.count_rows_by(persons, [r.CRASH_KEY, "DRVR_LIC_STATE_ID"], "_persons")
+    return r.drop_keys_present(per_state, persons.where(v.is_female()))
 
 
 def top_state_without_females(persons: DataFrame) -> DataFrame:
     """Licence state with the most person rows among crashes with no female."""
-    narrow = persons.select(r.CRASH_KEY, "PRSN_GNDR_ID", "DRVR_LIC_STATE_ID")
-    remaining = persons_of_crashes_without_females(narrow)
-    counts = r.count_rows_by(remaining, "DRVR_LIC_STATE_ID", "crash_count")
+    remaining = states_of_crashes_without_females(persons)
+    counts = remaining.groupBy("DRVR_LIC_STATE_ID").agg(F.sum("_persons").alias("crash_count"))
     return r.top_by_count(counts, "crash_count", "DRVR_LIC_STATE_ID", 1)
 
 
@@ -283,17 +286,25 @@ SELECT count(*) AS count FROM (
 
 # --- speeding_makes ---------------------------------------------------------------
 
+def _cars_by_state_and_colour(units: DataFrame) -> DataFrame:
+    """One small count that both lists are taken from, so that Spark reads the cars once."""
+    return r.count_rows_by(units.where(v.is_car()), ["VEH_LIC_STATE_ID", "VEH_COLOR_ID"], "_cars")
+
+
 def top_car_states(units: DataFrame, n: int = TOP_STATES) -> DataFrame:
-    """The ``n`` registering states with most car rows; NULL is left out first."""
-    cars = units.where(v.is_car() & F.col("VEH_LIC_STATE_ID").isNotNull())
-    counts = r.count_rows_by(cars, "VEH_LIC_STATE_ID", "lic_count")
-    return r.top_by_count(counts, "lic_count", "VEH_LIC_STATE_ID", n)
+    """The ``n`` registering states with most car rows; NULL takes no state's place.
+
+    NULL is put last instead of being filtered out: a filter would reach the scan and
+    make it another one than that of the colours.
+    """
+    counts = _cars_by_state_and_colour(units).groupBy("VEH_LIC_STATE_ID").agg(F.sum("_cars").alias("lic_count"))
+    state = F.col("VEH_LIC_STATE_ID")
+    return counts.orderBy(state.isNull(), F.col("lic_count").desc(), state).limit(n)
 
 
 def top_car_colours(units: DataFrame, n: int = TOP_COLOURS) -> DataFrame:
     """The ``n`` colours with most car rows; NULL competes for a place."""
-    cars = units.where(v.is_car())
-    counts = r.count_rows_by(cars, "VEH_COLOR_ID", "count_color")
+    counts = _cars_by_state_and_colour(units).groupBy("VEH_COLOR_ID").agg(F.sum("_cars").alias("count_color"))
     return r.top_by_count(counts, "count_color", "VEH_COLOR_ID", n)
 
 

@@ -23,10 +23,10 @@ NEW_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 PERSON_FEATURES = (
     "PRSN_TYPE_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID", "PRSN_HELMET_ID", "PRSN_GNDR_ID", "PRSN_ALC_RSLT_ID",
     "DRVR_LIC_TYPE_ID", "DRVR_LIC_CLS_ID",
-)
+)
 UNIT_FEATURES = (
     "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "CONTRIB_FACTR_1_ID",
-)
+)
 VECTOR_SIZE = 1 << 12
 CERTAIN = 1e-6  # probabilities stay this far from 0 and 1
 

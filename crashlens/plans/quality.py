@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,19 @@ PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, all rows and distinct rows (every column compared, NULL equal to NULL).
 
-    Each table is grouped once by its whole row (one struct key; NULL fields
-    compare equal in grouping): the number of groups is the distinct rows and
-    the sum of group sizes is all rows, so one shuffle (after map-side partial
-    aggregation) answers both.
+    Rows are counted by a 64-bit hash first. A hash that occurs once is a distinct row;
+    whole rows are shuffled and compared only where a hash occurs more than once.
     """
-    parts = [
-        df.select(F.struct("*").alias("_row"))
-        .groupBy("_row")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
-        .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = []
+    for name, df in tables.items():
+        hashed = df.select(F.xxhash64(*df.columns).alias("_hash"), F.struct("*").alias("_row"))
+        copies = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_copies"))
+        alike = hashed.join(copies.where("_copies > 1"), "_hash", "left_semi").select("_row").distinct()
+        once = copies.select(F.col("_copies").alias("rows"), F.when(F.col("_copies") == 1, 1).otherwise(0).alias("rows_once"))
+        both = once.unionByName(alike.select(F.lit(0).cast("bigint").alias("rows"), F.lit(1).alias("rows_once")))
+        total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in (("rows", "row_count"), ("rows_once", "distinct_rows"))]
+        parts.append(both.agg(*total).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def duplicate_row_report_sql(table_names: tuple[str, ...]) -> str:

@@ -50,10 +50,8 @@ LIMIT 5
 
 def crashes_without_females_by_state(persons: DataFrame) -> DataFrame:
     """Per licence state, distinct crashes with no female person and a person of that state."""
-    pairs = persons.select(r.CRASH_KEY, "DRVR_LIC_STATE_ID", "PRSN_GNDR_ID")
-    remaining = a.persons_of_crashes_without_females(pairs)
-    crash_states = remaining.select(r.CRASH_KEY, "DRVR_LIC_STATE_ID").distinct()
-    return r.count_rows_by(crash_states, "DRVR_LIC_STATE_ID", "crash_count")
+    crash_states = a.states_of_crashes_without_females(persons)
+    return crash_states.groupBy("DRVR_LIC_STATE_ID").agg(F.count(r.CRASH_KEY).alias("crash_count"))
 
 
 CRASHES_WITHOUT_FEMALES_BY_STATE_SQL = """

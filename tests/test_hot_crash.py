@@ -56,6 +56,7 @@ def test_pair_analyses_survive_a_pile_up(spark):
 
 def test_pair_output_of_a_pile_up_is_split_across_tasks(spark):
     """join_inner must emit the pairs; adaptive execution splits the pile-up's join partition."""
+    from crashlens.operators import relational
     from crashlens.plans import primitives
 
     settings = {
@@ -79,6 +80,10 @@ def test_pair_output_of_a_pile_up_is_split_across_tasks(spark):
         assert len(pairs.collect()) == hot * 5 + OTHER_CRASHES
         final_plan = pairs._jdf.queryExecution().executedPlan().toString()
         assert "skew=true" in final_plan
+        for join in (relational.keep_keys_present, relational.drop_keys_present):
+            rows = join(persons, units.where(F.col("CRASH_ID") == 1))
+            assert len(rows.collect()) == (hot if join is relational.keep_keys_present else OTHER_CRASHES)
+            assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in saved.items():
             if value is None:
