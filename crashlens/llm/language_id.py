@@ -224,8 +224,8 @@ def identify(
     """
     spark = docs.sparkSession
     known = docs.where(training & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.pmod(F.xxhash64(id_col), F.lit(32)) == 0).alias("aside")
-    )
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")
+    ).withColumn("aside", F.pmod("draw", F.lit(32)) == 0)
     counts = count_sequences(known.where("NOT aside").select("lang", "text"))
     langs = sorted(row.lang for row in known.select("lang").distinct().collect())  # one row per language
     grams = dict(_most_frequent(counts, langs))
@@ -235,16 +235,11 @@ def identify(
             F.col(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
         )
     arrays = build_model(grams)
-    # A bounded sample: how far texts are from the model of their own language.
-    sample = known.where("aside").orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS)
-    limit, spread = _calibrate(Scorer(arrays), langs, sample.selectExpr("lang", "left(text, 4000) text").collect())
     name = publish_file(spark, "languages", pack_arrays(arrays))
+    limit, spread = _calibrate(known.where("aside"), name, langs)
 
     def run(texts: list[str]) -> list:
-        if name not in _scorers:
-            _scorers.clear()
-            _scorers[name] = Scorer(map_arrays(published_path(name)))
-        bits, letters = _scorers[name].entropies(texts)
+        bits, letters = _scorer(name).entropies(texts)
         found = letters > 0
         best = bits.argmin(axis=1)
         lowest = np.where(found, bits.min(axis=1), 0)
@@ -265,6 +260,14 @@ def identify(
 _scorers: dict[str, Scorer] = {}
 
 
+def _scorer(name: str) -> Scorer:
+    """The published model, mapped once per Python process."""
+    if name not in _scorers:
+        _scorers.clear()
+        _scorers[name] = Scorer(map_arrays(published_path(name)))
+    return _scorers[name]
+
+
 def _most_frequent(counts: DataFrame, langs: list[str]) -> Iterator[tuple[str, tuple[np.ndarray, np.ndarray]]]:
     """The sequences of each language, at most ``GRAMS_EACH``, in order of key."""
     counts = written(counts, "sequences")
@@ -277,12 +280,19 @@ def _most_frequent(counts: DataFrame, langs: list[str]) -> Iterator[tuple[str, t
             yield lang, (keys[order], n[order])
 
 
-def _calibrate(scorer: Scorer, langs: list[str], rows: list) -> tuple[np.ndarray, np.ndarray]:
-    """Per language the entropy that 1 in 200 of its own texts exceeds, and the spread of its texts."""
+def _calibrate(aside: DataFrame, name: str, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per language the entropy that 1 in 200 of its own texts exceeds, and the spread of its texts.
+
+    Whole texts are scored where they are read; the driver gets a few numbers for each
+    of ``CALIBRATION_TEXTS`` of them.
+    """
+    drawn = aside.select("draw").distinct().orderBy("draw").limit(CALIBRATION_TEXTS)
+    sample = aside.join(F.broadcast(drawn), "draw", "left_semi")
+    scored = map_texts(sample, "lang", "text", "bits array<double>", lambda texts: [list(_scorer(name).entropies(texts)[0])])
+    rows = scored.collect()
     limit, spread = np.full(len(langs), np.inf), np.ones(len(langs))
     for k, lang in enumerate(langs):
-        own = [row.text for row in rows if row.lang == lang]
-        if own:
-            bits = scorer.entropies(own)[0][:, k]
-            limit[k], spread[k] = np.quantile(bits, 0.995), max(float(bits.std()), 0.05)
+        own = np.array([row.bits[k] for row in rows if row.lang == lang])
+        if len(own):
+            limit[k], spread[k] = np.quantile(own, 0.995), max(float(own.std()), 0.05)
     return limit, spread
