@@ -217,6 +217,11 @@ def _as_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
 
+def bits_apart(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits signed 64-bit integers differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a negative number, numpy counts the bits of its absolute value
+
+
 def links_in_cells(cell: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within sorted cells: all in small cells, in large ones enough to connect the same."""
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, dtype=np.int64)
@@ -229,7 +234,7 @@ def links_in_cells(cell: np.ndarray, prints: np.ndarray, distance: int) -> tuple
         near = np.flatnonzero(own[shift:] == own[:-shift])
         if not len(near):
             break
-        near = near[np.bitwise_count(value[near] ^ value[near + shift]) <= distance]
+        near = near[bits_apart(value[near], value[near + shift]) <= distance]
         left.append(value[near])
         right.append(value[near + shift])
     for start, size in zip(starts[sizes > ALL_PAIRS], sizes[sizes > ALL_PAIRS]):
@@ -238,7 +243,7 @@ def links_in_cells(cell: np.ndarray, prints: np.ndarray, distance: int) -> tuple
             frontier, rest = [rest[0]], rest[1:]
             while frontier and len(rest):
                 at = frontier.pop()
-                close = np.bitwise_count(rest ^ at) <= distance
+                close = bits_apart(rest, at) <= distance
                 found = rest[close]
                 left.append(np.full(len(found), at))
                 right.append(found)

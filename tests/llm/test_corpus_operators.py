@@ -105,7 +105,7 @@ def test_repeated_passages_equal_brute_force(docs, empty, texts, keep_first):
 
 
 def test_near_duplicate_groups_equal_brute_force(docs, empty, texts):
-    prints = np.array([near_duplicates.fingerprint(t or "", 4) for t in texts])
+    prints = np.array([near_duplicates.fingerprint(t or "", 4) for t in texts]).view(np.uint64)
     group = list(range(len(texts)))
     for _ in texts:
         now = [min(group[j] for j in np.flatnonzero(np.bitwise_count(prints ^ p) <= 4)) for p in prints]
@@ -130,6 +130,17 @@ def test_large_buckets_are_compared_in_blocks(monkeypatch, spark):
             assert own[int(value)] == own[int(near)]
 
 
+@pytest.mark.parametrize("copies", [1, 100])  # below and above the size from which cells are walked
+def test_links_count_the_highest_bit_as_one(copies):
+    chance = np.random.default_rng(2)
+    values = chance.integers(0, 1 << 62, copies)
+    prints = np.concatenate((values, values ^ np.int64(-(1 << 63)), ~values))
+    a, b = near_duplicates.links_in_cells(np.zeros(len(prints), dtype=np.int64), prints, 1)
+    assert {frozenset(p) for p in zip(a.tolist(), b.tolist())} == {
+        frozenset((v, w)) for v in prints.tolist() for w in prints.tolist() if ((v ^ w) & (1 << 64) - 1).bit_count() == 1
+    }
+
+
 def test_exact_duplicates(spark, docs, empty, texts):
     groups = defaultdict(list)
     for k, text in enumerate(texts):
@@ -181,6 +192,29 @@ def test_disguised_personal_data_is_found_in_place(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in personal_data.all_spans(text)[1]] == [(kind, found)]
 
 
+def test_plain_personal_data_equals_its_patterns():
+    # Made-up strings of the characters that identifiers are made of.
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+    valid = {
+        "email": lambda found: True,
+        "ip": lambda found: all(int(part) <= 255 for part in found.split(".")),
+        "card": lambda found: 16 <= len(re.sub("[ -]", "", found)) <= 19 and personal_data.luhn(re.sub("[ -]", "", found)),
+        "phone": lambda found: 8 <= len(re.sub("[^0-9]", "", found)) <= 15,
+    }
+    chance = random.Random(11)
+    for alphabet in ("a1.@@-_ ", "0123456789.. ", "0123456789012345678 -", "0123456789+ ().-", "é１1+@.a "):
+        for _ in range(400):
+            text = "".join(chance.choices(alphabet, k=chance.randint(0, 60)))
+            expected = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if valid[k](m[0])]
+            plain, spans = personal_data.all_spans(text)
+            assert plain == expected and set(plain) <= set(spans), text
+
+
 @pytest.mark.parametrize("text", ["we met at noon dot", "look at example.com", "one two three", "10.0.0.256", "", "a@b"])
 def test_prose_is_left_alone(text):
     assert personal_data.redacted(text) == text
