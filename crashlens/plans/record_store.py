@@ -1,37 +1,35 @@
 """Current-state tables: one row per crash unit or person, the latest report winning.
 
 Deliveries arrive in REPORTED_TS order and are merged into a table at a
-path. Each merge reads the newest committed snapshot, adds the delivery,
-keeps the latest row per key (``latest_per_key``) and writes a new snapshot
-folder ``v=<n>``. Spark marks a folder committed (``_SUCCESS``) only when its
-job has finished, so:
+path. The table is kept by crash month. Each merge rewrites only the months
+that hold a delivered key, before or after the merge, into a new folder, and then
+commits a manifest ``v=<n>`` that names the folder of every month. Spark marks a
+manifest committed (``_SUCCESS``) only when it is complete, so:
 
-* a merge stopped part-way leaves an uncommitted folder that readers ignore,
-  and rerunning it writes the next number instead of touching that folder;
+* a merge stopped part-way changes nothing for readers, who still see the months
+  of the last manifest, and rerunning it writes new folders;
 * applying the same delivery again yields the same rows, because the merge
   rule is idempotent and its tie-break deterministic.
-
-Only rows whose key occurs in a delivery are shuffled and re-aggregated; the
-rest are copied scan-to-write. A table format with ``MERGE INTO`` would also
-avoid rewriting untouched files; plain Parquet snapshots rewrite the table,
-which is simple and safe but makes each merge cost one pass over it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators.latest import latest_per_key
 from crashlens.sources import folders
 
+MONTH = "store_month"  # names the folders of a table; not a column of its rows
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 
 
-def _snapshot_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
-    """(all snapshot numbers, committed snapshot numbers) under ``path``."""
+def _manifest_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """(all manifest numbers, committed manifest numbers) under ``path``."""
     every, committed = [], []
     for name, is_committed in folders.child_folders(spark, path):
         if not name.startswith("v="):
@@ -43,49 +41,88 @@ def _snapshot_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[i
 
 
 class CurrentStateTable:
-    """A table of the latest row per key, kept as committed Parquet snapshots."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str = "REPORTED_TS"):
+    """A table of the latest row per key, kept by month as Parquet folders under committed manifests."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_col: str = "REPORTED_TS",
+        month_of: str = "CRASH_TS",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
+        self.month_of = month_of
 
-    def _snapshot(self, number: int) -> str:
+    def _manifest(self, number: int) -> str:
         return f"{self.path}/v={number:06d}"
 
     def current_version(self) -> int | None:
-        committed = _snapshot_numbers(self.spark, self.path)[1]
+        committed = _manifest_numbers(self.spark, self.path)[1]
         return committed[-1] if committed else None
 
-    def read(self) -> DataFrame | None:
+    def months(self) -> dict[str, str]:
+        """The folder that holds each month now (a short list)."""
         version = self.current_version()
-        return None if version is None else self.spark.read.parquet(self._snapshot(version))
+        if version is None:
+            return {}
+        return {row.month: row.folder for row in self.spark.read.parquet(self._manifest(version)).collect()}
+
+    def _stored(self, months: dict[str, str]) -> DataFrame:
+        """The rows of the given months, with their month."""
+        paths = [f"{folder}/{MONTH}={month}" for month, folder in months.items()]
+        return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*paths).drop("store_merge")
+
+    def read(self) -> DataFrame | None:
+        """The current rows; None while there are none."""
+        months = self.months()
+        return self._stored(months).drop(MONTH) if months else None
+
+    def _same_key(self, a: DataFrame, b: DataFrame) -> list:
+        return [a[k].eqNullSafe(b[k]) for k in self.keys]
 
     def merged_with(self, current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-        """The current rows after a delivery, without shuffling untouched rows.
+        """The current rows after a delivery, without aggregating untouched rows.
 
         Only keys present in the delivery can change. Current rows of other
         keys are kept by an anti join against the delivery's distinct keys,
-        which Spark broadcasts when a delivery is small next to the table, so
-        they go straight from scan to write. Rows of touched keys are merged
-        with the delivery by ``latest_per_key``. Keys compare NULL-safe.
+        which Spark broadcasts when a delivery is small next to the table.
+        Rows of touched keys are merged with the delivery by ``latest_per_key``.
+        Keys compare NULL-safe.
         """
         if current is None:
             return latest_per_key(delivery, self.keys, self.order_col)
         delivered = delivery.select(*self.keys).distinct()
-        same_key = [current[k].eqNullSafe(delivered[k]) for k in self.keys]
-        untouched = current.join(delivered, same_key, "left_anti")
-        touched = current.join(delivered, same_key, "left_semi")
+        untouched = current.join(delivered, self._same_key(current, delivered), "left_anti")
+        touched = current.join(delivered, self._same_key(current, delivered), "left_semi")
         updated = latest_per_key(touched.unionByName(delivery), self.keys, self.order_col)
         return untouched.unionByName(updated)
 
     def merge(self, delivery: DataFrame) -> int:
-        """Merge one delivery and commit a new snapshot; returns its number."""
-        merged = self.merged_with(self.read(), delivery)
-        every = _snapshot_numbers(self.spark, self.path)[0]
+        """Merge one delivery and commit a new manifest; returns its number."""
+        month = F.coalesce(F.date_format(self.month_of, "'m'yyyy-MM"), F.lit("none"))
+        delivery = delivery.withColumn(MONTH, month)
+        months, current = self.months(), None
+        touched = {row[0] for row in delivery.select(MONTH).distinct().collect()}
+        if months:
+            # A later report may correct the time of a crash, so look where its key is stored.
+            stored, delivered = self._stored(months), delivery.select(*self.keys).distinct()
+            moved = stored.join(delivered, self._same_key(stored, delivered), "left_semi").select(MONTH).distinct()
+            touched |= {row[0] for row in moved.collect()}
+            if old := {m: folder for m, folder in months.items() if m in touched}:
+                current = self._stored(old)
+        folder = f"{self.path}/rows/store_merge={uuid.uuid4()}"
+        # Rebalancing gives each month few files, and splits a month too large for one task.
+        self.merged_with(current, delivery).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+        written = [name.split("=", 1)[1] for name, _ in folders.child_folders(self.spark, folder) if "=" in name]
+        now = {m: f for m, f in months.items() if m not in touched} | dict.fromkeys(written, folder)
+        every = _manifest_numbers(self.spark, self.path)[0]
         number = (every[-1] if every else 0) + 1
-        merged.write.mode("errorifexists").parquet(self._snapshot(number))
+        manifest = self.spark.createDataFrame(sorted(now.items()), "month string, folder string")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(self._manifest(number))
         return number
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from crashlens.plans import record_store
 from tests.helpers import T0, bag, rows_of, units
 
@@ -23,12 +25,46 @@ def test_merge_keeps_the_latest_report_per_unit(spark, scratch):
     assert bag(rows_of(table.read())) == before
 
 
-def test_an_unfinished_snapshot_is_ignored_and_never_reused(spark, scratch):
+def test_an_unfinished_manifest_is_ignored_and_never_reused(spark, scratch):
     table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
     table.merge(units(spark, dict(REPORTED_TS=T0)))
-    # A snapshot folder without its commit marker, as a stopped merge leaves it.
+    # A manifest folder without its commit marker, as a stopped merge leaves it.
     units(spark, dict(VEH_MAKE_ID="BROKEN")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/v=000002")
     assert table.current_version() == 1
     number = table.merge(units(spark, dict(VEH_MAKE_ID="KIA", REPORTED_TS=LATER)))
     assert number == 3
     assert rows_of(table.read().select("VEH_MAKE_ID")) == [("KIA",)]
+
+
+def test_only_touched_months_are_rewritten(spark, scratch):
+    january, march, may = (dt.datetime(2022, month, 3) for month in (1, 3, 5))
+    table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
+    table.merge(
+        units(
+            spark,
+            dict(CRASH_ID=1, CRASH_TS=january, REPORTED_TS=T0),
+            dict(CRASH_ID=2, CRASH_TS=march, REPORTED_TS=T0),
+            dict(CRASH_ID=3, CRASH_TS=march, REPORTED_TS=T0),
+        )
+    )
+    before = table.months()
+    # The later report of crash 2 corrects its month.
+    table.merge(units(spark, dict(CRASH_ID=2, CRASH_TS=may, REPORTED_TS=LATER)))
+    after = table.months()
+    assert after["m2022-01"] == before["m2022-01"] and after["m2022-03"] != before["m2022-03"]
+    assert bag(rows_of(table.read().select("CRASH_ID", "CRASH_TS"))) == bag([(1, january), (2, may), (3, march)])
+    table.merge(units(spark, dict(CRASH_ID=3, CRASH_TS=may, REPORTED_TS=LATER)))
+    assert sorted(table.months()) == ["m2022-01", "m2022-05"]
+
+
+def test_a_merge_stopped_before_its_manifest_changes_nothing(spark, scratch, monkeypatch):
+    table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
+    table.merge(units(spark, dict(VEH_MAKE_ID="FORD", REPORTED_TS=T0)))
+    later = units(spark, dict(VEH_MAKE_ID="KIA", REPORTED_TS=LATER))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_manifest", lambda number: 1 / 0 if number > 1 else f"{scratch}/v={number:06d}")
+        with pytest.raises(ZeroDivisionError):
+            table.merge(later)
+    assert rows_of(table.read().select("VEH_MAKE_ID")) == [("FORD",)]
+    table.merge(later)
+    assert rows_of(table.read().select("VEH_MAKE_ID")) == [("KIA",)]
