@@ -62,16 +62,23 @@ CHARACTERS = _character_table()
 ODD_CHARACTER = re.compile("[" + "".join(map(re.escape, map(chr, sorted(CHARACTERS)))) + "]")
 
 WORD = "|".join(DIGIT_WORDS)
-SPELLED = re.compile(rf"\b(?:plus[ -])?(?:{WORD})(?:(?:[ -]|, | dot | point )(?:{WORD})\b)++", re.IGNORECASE)
-SPELLED_PART = re.compile(rf"{WORD}|plus|dot|point", re.IGNORECASE)
+ITEM = rf"(?:(?:{WORD})(?![A-Za-z])|[0-9]++)"
+SPELLED = re.compile(rf"\b(?:plus[ -])?{ITEM}(?:(?:[ -]| dot | point |, (?=[A-Za-z]))?{ITEM})++", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"{WORD}|[0-9]|plus|dot|point", re.IGNORECASE)
 DIGIT_WORD_SIGNS = [mark for word in DIGIT_WORDS for mark in (f" {word} ", f"{word}-", f"{word},")]
+DIGIT_DOT = re.compile("[0-9] dot [0-9]", re.IGNORECASE)
 SPELLED_LEAST = 4  # shorter runs of digit words are prose, such as "one two three"
 
+# Letters written for digits, in a run that also holds digits.
+DIGIT_LETTERS = str.maketrans("OoIl", "0011")
+MIXED_SIGN = re.compile("[0-9][OoIl]|[OoIl][0-9]")
+MIXED = re.compile(r"(?<![A-Za-z0-9])(?=[OoIl]*[0-9])[0-9OoIl]{2,}+(?![A-Za-z0-9])")
+
 BRACKETED = re.compile(r"[\[({<][ ]?(?:(?P<at>at|@)|dot|\.)[ ]?[\])}>]", re.IGNORECASE)
 NAME = r"[A-Za-z0-9_%+-]++"
 AT = re.compile(r" at |@", re.IGNORECASE)
 BEFORE_AT = re.compile(rf"(?<![A-Za-z0-9._%+-]){NAME}(?:(?:\.| dot ){NAME})*+$", re.IGNORECASE)
-AFTER_AT = re.compile(rf"{NAME}(?:(?:\.| dot ){NAME})++", re.IGNORECASE)
+AFTER_AT = re.compile(rf"(?!(?:the|an?|this|that) ){NAME}(?:(?:\.| dot ){NAME})++", re.IGNORECASE)
 DOT = re.compile(" dot ", re.IGNORECASE)
 LONGEST_NAME, LONGEST_HOST = 64, 255  # the most characters that mail allows
 
@@ -111,16 +118,25 @@ def plain_characters(text: str) -> list[tuple[int, int, str]]:
     return [(m.start(), m.end(), CHARACTERS[ord(m[0])]) for m in ODD_CHARACTER.finditer(text)]
 
 
+def plain_letters(text: str) -> list[tuple[int, int, str]]:
+    """Edits that turn letters among digits into the digits they look like."""
+    if not MIXED_SIGN.search(text):
+        return []
+    return [(*m.span(), m[0].translate(DIGIT_LETTERS)) for m in MIXED.finditer(text) if not m[0].isdigit()]
+
+
 def plain_digits(text: str) -> list[tuple[int, int, str]]:
-    """Edits that turn runs of spelled-out digits into digits."""
+    """Edits that turn runs of digits that are spelled out, all or some, into digits."""
     lower = text.lower()
-    if not any(sign in lower for sign in DIGIT_WORD_SIGNS):
+    if not any(sign in lower for sign in DIGIT_WORD_SIGNS) and not DIGIT_DOT.search(text):
         return []
     edits = []
     for m in SPELLED.finditer(text):
         parts = [p.lower() for p in SPELLED_PART.findall(m[0])]
-        if sum(p in DIGIT_WORDS for p in parts) >= SPELLED_LEAST:
-            new = "".join(DIGIT_WORDS.get(p) or {"plus": "+"}.get(p, ".") for p in parts)
+        signs = {"plus": "+", "dot": ".", "point": "."}
+        digits = sum(p not in signs for p in parts)
+        if digits >= SPELLED_LEAST and any(p in DIGIT_WORDS or p in ("dot", "point") for p in parts):
+            new = "".join(DIGIT_WORDS.get(p) or signs.get(p, p) for p in parts)
             edits.append((m.start(), m.end(), new))
     return edits
 
@@ -156,7 +172,7 @@ def plain_addresses(text: str) -> list[tuple[int, int, str]]:
     return [e for k, e in enumerate(edits) if not k or e[0] >= edits[k - 1][1]]
 
 
-TRANSDUCERS = (plain_characters, plain_digits, plain_addresses)
+TRANSDUCERS = (plain_characters, plain_letters, plain_digits, plain_addresses)
 
 
 def luhn(digits: str) -> bool:

@@ -186,6 +186,10 @@ def test_packing_places_every_token_once(docs, empty):
         ("pay ４１１１ 1111 1111 1111", "card", "４１１１ 1111 1111 1111"),
         ("jо@exаmple.com", "email", "jо@exаmple.com"),
         ("host 10.0.0.255", "ip", "10.0.0.255"),
+        ("host 10 dot 0 dot 0 dot 255", "ip", "10 dot 0 dot 0 dot 255"),
+        ("call +1 five five five 0 1 2 3 four five six now", "phone", "+1 five five five 0 1 2 3 four five six"),
+        ("call +1 555 O12 3456", "phone", "+1 555 O12 3456"),
+        ("pay 4111 one one one one 1111 1111 today", "card", "4111 one one one one 1111 1111"),
     ],
 )
 def test_disguised_personal_data_is_found_in_place(text, kind, found):
@@ -215,7 +219,7 @@ def test_plain_personal_data_equals_its_patterns():
             assert plain == expected and set(plain) <= set(spans), text
 
 
-@pytest.mark.parametrize("text", ["we met at noon dot", "look at example.com", "one two three", "10.0.0.256", "", "a@b"])
+@pytest.mark.parametrize("text", ["we met at noon dot", "look at the dot on page one 12 3", "10l of 2O", "look at example.com", "one two three", "10.0.0.256", "", "a@b"])
 def test_prose_is_left_alone(text):
     assert personal_data.redacted(text) == text
 
