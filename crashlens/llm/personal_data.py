@@ -80,6 +80,9 @@ AT = re.compile(r" at |@", re.IGNORECASE)
 BEFORE_AT = re.compile(rf"(?<![A-Za-z0-9._%+-]){NAME}(?:(?:\.| dot ){NAME})*+$", re.IGNORECASE)
 AFTER_AT = re.compile(rf"(?!(?:the|an?|this|that) ){NAME}(?:(?:\.| dot ){NAME})++", re.IGNORECASE)
 DOT = re.compile(" dot ", re.IGNORECASE)
+TOP_DOMAIN = re.compile(r"\.[A-Za-z][A-Za-z0-9-]+$")
+# Names that are no plain word. Short numbers are times, years or prices.
+NO_WORD = re.compile(r" dot |[A-Za-z].*[0-9._+-]|[0-9._+-].*[A-Za-z]|[0-9]{5}", re.IGNORECASE)
 LONGEST_NAME, LONGEST_HOST = 64, 255  # the most characters that mail allows
 
 
@@ -141,8 +144,8 @@ def plain_digits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
-def plain_addresses(text: str) -> list[tuple[int, int, str]]:
-    """Edits that turn "(at)", "[dot]" and "name at host dot com" into the signs."""
+def plain_brackets(text: str) -> list[tuple[int, int, str]]:
+    """Edits that turn "(at)" and "[dot]" into the signs."""
     edits = []
     done = 0
     if any(sign in text for sign in "([{<"):
@@ -154,25 +157,32 @@ def plain_addresses(text: str) -> list[tuple[int, int, str]]:
                 end += 1
             edits.append((start, end, "@" if m["at"] else "."))
             done = end
-    if DOT.search(text) if " dot " in text or " DOT " in text else None:
-        done = 0
-        for at in AT.finditer(text):
-            host = AFTER_AT.match(text, at.end(), at.end() + LONGEST_HOST)
-            if not host or not DOT.search(host[0]):
-                continue  # "at example.com" is prose
-            first = max(done, at.start() - LONGEST_NAME)
-            name = BEFORE_AT.search(text[first : at.start()])
-            if name:
-                start = first + name.start()
-                edits += [(m.start(), m.end(), ".") for m in DOT.finditer(text, start, at.start())]
-                edits += [(*at.span(), "@")] if at[0] != "@" else []
-                edits += [(m.start(), m.end(), ".") for m in DOT.finditer(text, *host.span())]
-                done = host.end()
-    edits.sort()
-    return [e for k, e in enumerate(edits) if not k or e[0] >= edits[k - 1][1]]
-
-
-TRANSDUCERS = (plain_characters, plain_letters, plain_digits, plain_addresses)
+    return edits
+
+
+def plain_addresses(text: str) -> list[tuple[int, int, str]]:
+    """Edits that turn "name at host dot com" and "first.last at host.com" into addresses."""
+    edits = []
+    done = 0
+    for at in AT.finditer(text):
+        host = AFTER_AT.match(text, at.end(), at.end() + LONGEST_HOST)
+        if not host:
+            continue
+        spelled = DOT.search(host[0])
+        if not spelled and (at[0] == "@" or not TOP_DOMAIN.search(host[0])):
+            continue
+        first = max(done, at.start() - LONGEST_NAME)
+        name = BEFORE_AT.search(text[first : at.start()])
+        if name and (spelled or NO_WORD.search(name[0])):  # "look at example.com" is prose
+            start = first + name.start()
+            edits += [(m.start(), m.end(), ".") for m in DOT.finditer(text, start, at.start())]
+            edits += [(*at.span(), "@")] if at[0] != "@" else []
+            edits += [(m.start(), m.end(), ".") for m in DOT.finditer(text, *host.span())]
+            done = host.end()
+    return edits
+
+
+TRANSDUCERS = (plain_characters, plain_letters, plain_digits, plain_brackets, plain_addresses)
 
 
 def luhn(digits: str) -> bool:

@@ -182,6 +182,10 @@ def test_packing_places_every_token_once(docs, empty):
     [  # made-up identifiers
         ("mail jo.doe (at) example [dot] com now", "email", "jo.doe (at) example [dot] com"),
         ("write jo dot doe at example dot org today", "email", "jo dot doe at example dot org"),
+        ("write jane.doe at example.com today", "email", "jane.doe at example.com"),
+        ("write jane dot doe at example.com today", "email", "jane dot doe at example.com"),
+        ("write jane_7 AT mail.example.com.", "email", "jane_7 AT mail.example.com"),
+        ("write jane.doe at example [dot] com today", "email", "jane.doe at example [dot] com"),
         ("call plus one five five five two three four nine eight now", "phone", "plus one five five five two three four nine eight"),
         ("pay ４１１１ 1111 1111 1111", "card", "４１１１ 1111 1111 1111"),
         ("jо@exаmple.com", "email", "jо@exаmple.com"),
@@ -219,7 +223,7 @@ def test_plain_personal_data_equals_its_patterns():
             assert plain == expected and set(plain) <= set(spans), text
 
 
-@pytest.mark.parametrize("text", ["we met at noon dot", "look at the dot on page one 12 3", "10l of 2O", "look at example.com", "one two three", "10.0.0.256", "", "a@b"])
+@pytest.mark.parametrize("text", ["we met at noon dot", "look at the dot on page one 12 3", "10l of 2O", "look at example.com", "open from 9 at example.com", "grew 3.5 at 4.25", "one two three", "10.0.0.256", "", "a@b"])
 def test_prose_is_left_alone(text):
     assert personal_data.redacted(text) == text
 
