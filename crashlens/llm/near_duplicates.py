@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
-from crashlens.llm.shared import map_texts, written
+from crashlens.llm.shared import append_columns, map_texts, written
 
 BITS = 64
 SEED = 42
@@ -253,6 +253,15 @@ def links_in_cells(cell: np.ndarray, prints: np.ndarray, distance: int) -> tuple
     return np.concatenate(left or none), np.concatenate(right or none)
 
 
+def linked_fingerprints(prints: DataFrame, distance: int, id_col: str) -> DataFrame:
+    """Every different ``fingerprint`` with its smallest id, ``first_id``, and the ``component`` it is linked to."""
+    texts = written(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "fingerprints")
+    total, both = bit_statistics(texts)
+    links = verified_links(probe_keys(texts, allocate(total, both, distance)), distance)
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return texts.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, words_each: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -264,11 +273,7 @@ def near_duplicate_groups(
     are linked like any others. Null ids never name a group unless it has no other.
     """
     prints = written(fingerprints(docs, words_each, id_col, text_col), "fingerprints")
-    texts = written(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "fingerprints")
-    total, both = bit_statistics(texts)
-    links = verified_links(probe_keys(texts, allocate(total, both, distance)), distance)
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    named = texts.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = linked_fingerprints(prints, distance, id_col)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = named.join(names, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
@@ -279,14 +284,20 @@ def near_duplicate_groups(
 def keep_first(
     docs: DataFrame, words_each: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate group, with their own columns.
+    """One row of ``docs`` per near-duplicate group, with its own columns: the one with the smallest id.
 
-    That is one row per group where ids are unique; of rows that repeat such an id
-    one stays. A group whose ids are all null keeps one row too.
+    Null ids come last. Ids may repeat: rows are told apart by id and fingerprint, and
+    of different groups that share an id each keeps a row.
     """
-    groups = near_duplicate_groups(docs, words_each, distance, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
-    if docs.groupBy(id_col).count().where("count > 1").head(1):
-        rows = rows.dropDuplicates([id_col])
-    return rows
+    prints = written(fingerprints(docs, words_each, id_col, text_col), "fingerprints")
+    place = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")
+    first = linked_fingerprints(prints, distance, id_col).groupBy("component").agg(F.min(place).alias("first"))
+    kept = first.select(F.col("first.first_id").alias("_kept"), F.col("first.fingerprint").alias("_kept_print"))
+    same_id = F.col(id_col).eqNullSafe(F.col("_kept"))
+    if not prints.groupBy(id_col).count().where("count > 1").head(1):
+        return docs.join(kept, same_id, "left_semi")
+    rows = append_columns(
+        docs, text_col, "_print long", lambda texts: [pa.array([fingerprint(t, words_each) for t in texts], pa.int64())]
+    )
+    rows = rows.join(kept, same_id & (F.col("_print") == F.col("_kept_print")), "left_semi")
+    return rows.dropDuplicates([id_col, "_print"]).drop("_print")

@@ -118,6 +118,15 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_first_of_each_group_stays_where_ids_repeat(spark):
+    words = lambda k: " ".join(f"w{k}x{n}" for n in range(40))
+    rows = [(None, words(1)), (None, words(2)), (None, words(2)), (7, words(3)), (7, words(4)), (7, words(4)), (8, words(4))]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(None, words(1)), (None, words(2)), (7, words(3)), (7, words(4))], key=str
+    )
+
+
 def test_large_buckets_are_compared_in_blocks(monkeypatch, spark):
     monkeypatch.setattr(near_duplicates, "BLOCK", 100)
     chance = np.random.default_rng(1)
