@@ -268,6 +268,20 @@ def repeated_spans(texts: DataFrame, length: int = 200, keep_first: bool = True)
     return merge_spans(whole.union(mark_partly_alike(texts, partial, length, keep_first)))
 
 
+def number_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each different pair of ``id`` and ``text`` a number of its own, in order of id.
+
+    Returns the texts with that number as ``id``, and the numbers with the id before, ``own``.
+    """
+    rows = texts.select(F.col("id").alias("own"), F.sha2("text", 256).alias("digest"), "text")
+    pairs = written(rows.select("own", "digest").distinct(), "keys")
+    in_order = pairs.repartitionByRange("own", "digest").sortWithinPartitions("own", "digest")
+    keys = written(in_order.withColumn("id", F.monotonically_increasing_id()), "keys")
+    other = keys.select("id", F.col("own").alias("_own"), F.col("digest").alias("_digest"))
+    same = F.col("own").eqNullSafe(F.col("_own")) & (F.col("digest") == F.col("_digest"))
+    return written(rows.join(other, same).select("id", "text"), "texts"), keys
+
+
 def remove_repeated(
     docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -275,11 +289,14 @@ def remove_repeated(
 
     Returns the id, ``n_bytes`` (before), ``n_removed``, ``n_spans`` (removed runs) and
     ``kept`` (the remaining bytes; a cut may fall inside a character). A null text
-    counts as empty. Matches never cross texts. Ids are integers and name a text:
-    repeated rows with one id and text are copies of each other, null is an id too.
+    counts as empty. Matches never cross texts. Ids are integers; null is an id too.
+    Different texts may share an id, and repeated rows with one id and text are copies
+    of each other.
     """
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    texts = docs.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    keys = None
+    if texts.groupBy("id").count().where("id IS NULL OR count > 1").head(1):
+        texts, keys = number_texts(texts)
     spans = repeated_spans(texts, length, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,4 +319,6 @@ def remove_repeated(
     left = join_spans(texts, spans, "left").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
-    return left.select(F.nullif("id", F.lit(-(1 << 63))).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+    if keys is not None:
+        left = left.join(keys.select("id", "own"), "id").drop("id").withColumnRenamed("own", "id")
+    return left.select(F.col("id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")

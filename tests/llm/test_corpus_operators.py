@@ -104,6 +104,17 @@ def test_repeated_passages_equal_brute_force(docs, empty, texts, keep_first):
     assert repeated_passages.remove_repeated(empty, length, keep_first).count() == 0
 
 
+@pytest.mark.parametrize("shared", [None, 3])
+def test_passages_are_cut_only_from_the_text_they_repeat_in(spark, shared):
+    passage, unique = "0123456789abcdefghijklmnop", "every letter of this text stands here once and for all"
+    rows = [(shared, passage), (shared, unique), (5, passage + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeated_passages.remove_repeated(docs, 20, keep_first=False).collect()
+    assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in left) == sorted(
+        [(str(shared), ""), (str(shared), unique), ("5", "!")]
+    )
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, empty, texts):
     prints = np.array([near_duplicates.fingerprint(t or "", 4) for t in texts]).view(np.uint64)
     group = list(range(len(texts)))
