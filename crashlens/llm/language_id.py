@@ -2,25 +2,30 @@
 
 One model of four-character sequences per language is counted over all training
 texts. Each level of the models is a sorted array of sequence keys with one log
-probability per language, memory-mapped by the tasks. A text gets the language
+probability per language, computed in Spark and memory-mapped by the tasks. A text gets the language
 with the lowest cross-entropy per character.
 """
 
 from __future__ import annotations
 
+import fcntl
+import os
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.shared import map_arrays, map_texts, pack_arrays, publish_file, published_path, text_slices, written
+from crashlens.llm.shared import map_texts, publish_parts, published_path, text_slices, written
 
 ORDER = 4
 UNKNOWN = "und"
 KEPT_AT_ONCE = 1_000_000
-GRAMS_EACH = 500_000  # the most frequent sequences kept per language: a bound on the model's size
 CALIBRATION_TEXTS = 4_000  # training texts set aside to calibrate rejection
 _letters: list[np.ndarray] = []
 
@@ -95,82 +100,124 @@ def _shorter(keys: np.ndarray, characters: int) -> np.ndarray:
     return keys & np.uint64((1 << 16 * characters) - 1)
 
 
-def _discount(counts: np.ndarray) -> float:
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
-    return float(min(max(once / (once + 2 * twice), 0.1), 0.9)) if once else 0.5
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
 
 
-class Level:
-    """The sequences of one length in one language: interpolated probabilities and context weights."""
+def count_levels(counts: DataFrame, langs: list[str]) -> list[DataFrame]:
+    """For every length, shortest first, the ``key`` of each sequence and its count per language, ``n0`` and so on.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, below: "Level | None", letters: int):
-        self.keys, self.below, self.letters = keys, below, letters
-        discount = _discount(counts)
-        contexts, at, kinds = np.unique(keys >> np.uint64(16), return_inverse=True, return_counts=True)
-        total = np.bincount(at, counts)
-        self.contexts, self.weights = contexts, discount * kinds / total
-        lower = below.probability(keys) if below else np.full(len(keys), 1 / letters)
-        self.values = (counts - discount) / total[at] + self.weights[at] * lower
-
-    def probability(self, keys: np.ndarray) -> np.ndarray:
-        """Probabilities of any sequences, longer ones cut to this level's length."""
-        keys = _shorter(keys, self.length)
-        out = self.weight(keys >> np.uint64(16)) * (self.below.probability(keys) if self.below else 1 / self.letters)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], out)
-
-    def weight(self, contexts: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
-        return np.where(self.contexts[at] == contexts, self.weights[at], 1.0)
-
-    @property
-    def length(self) -> int:
-        return 1 if self.below is None else self.below.length + 1
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray, letters: int) -> list[Level]:
-    """The levels of one language, shortest first. Lower ones count in how many sequences a shorter one ends."""
-    chain = [(keys, counts.astype(float))]
+    Shorter sequences count in how many sequences of one more character they end.
+    """
+    own = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in langs]
+    levels = [counts.groupBy("key").agg(*[n.cast("double").alias(f"n{k}") for k, n in enumerate(own)])]
+    levels[0] = written(levels[0], "sequences")
     for characters in range(ORDER - 1, 0, -1):
-        shorter, n = np.unique(_shorter(chain[-1][0], characters), return_counts=True)
-        chain.append((shorter, n.astype(float)))
-    levels: list[Level] = []
-    for own, n in reversed(chain):
-        levels.append(Level(own, n, levels[-1] if levels else None, letters))
+        shorter = F.col("key").bitwiseAND(F.lit((1 << 16 * characters) - 1)).alias("key")
+        kinds = [F.sum((F.col(f"n{k}") > 0).cast("double")).alias(f"n{k}") for k in range(len(langs))]
+        levels.insert(0, written(levels[0].groupBy(shorter).agg(*kinds), "sequences"))
     return levels
 
 
-def build_model(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
-    """Sorted arrays for scoring all languages at once.
+def fit_level(level: DataFrame, below: DataFrame | None, characters: int, letters: int) -> tuple[DataFrame, DataFrame]:
+    """Interpolated probabilities of the sequences of one length, and the weights of their contexts.
 
-    For every length: the keys any language has seen with a log probability per
-    language, and the contexts with the log weight of their shorter sequence.
+    Both have a ``key`` and a column per language, ``p0`` and so on. In a language
+    without a sequence its probability is that of the shorter one, weighted; an unseen
+    context has weight 1.
+    """
+    width = range(len(level.columns) - 1)
+    rare = [F.count_if(F.col(f"n{k}") == times) for k in width for times in (1, 2)]
+    seen = level.agg(*rare).first()
+    discounts = [_discount(seen[2 * k], seen[2 * k + 1]) for k in width]
+    context = F.shiftrightunsigned("key", 16).alias("context")
+    sums = [F.sum(f"n{k}").alias(f"t{k}") for k in width]
+    kinds = [F.sum((F.col(f"n{k}") > 0).cast("double")).alias(f"kinds{k}") for k in width]
+    weights = [
+        F.when(F.col(f"t{k}") > 0, d * F.col(f"kinds{k}") / F.col(f"t{k}")).otherwise(1.0).alias(f"w{k}")
+        for k, d in enumerate(discounts)
+    ]
+    contexts = level.groupBy(context).agg(*sums, *kinds).select("context", *[f"t{k}" for k in width], *weights)
+    contexts = written(contexts, "contexts")
+    rows = level.select("*", context).join(contexts, "context")
+    lower = [F.lit(1 / letters) for _ in width]
+    if below is not None:
+        shorter = F.col("key").bitwiseAND(F.lit((1 << 16 * (characters - 1)) - 1)).alias("shorter")
+        names = [F.col(f"p{k}").alias(f"lower{k}") for k in width]
+        rows = rows.select("*", shorter).join(below.select(F.col("key").alias("shorter"), *names), "shorter")
+        lower = [F.col(f"lower{k}") for k in width]
+    own = [F.when(F.col(f"n{k}") > 0, (F.col(f"n{k}") - d) / F.col(f"t{k}")).otherwise(0.0) for k, d in enumerate(discounts)]
+    values = [(own[k] + F.col(f"w{k}") * lower[k]).alias(f"p{k}") for k in width]
+    return (
+        written(rows.select("key", *values), "probabilities"),
+        contexts.select(F.col("context").alias("key"), *[F.col(f"w{k}").alias(f"p{k}") for k in width]),
+    )
+
+
+class Model(NamedTuple):
+    """The languages in order of name, how many letters they have, and the published files of the model."""
+
+    langs: list[str]
+    letters: int
+    files: list[str]
+
+
+def build_model(counts: DataFrame) -> Model:
+    """Interpolated Kneser-Ney models from ``lang``, ``key`` and ``n``, for scoring all languages at once.
+
+    For every length there are two tables: the keys any language has seen with a log
+    probability per language, and the contexts with the log weight of their shorter
+    sequence. Tasks compute them and write them in ranges of keys.
     """
-    letters = len(np.unique(np.concatenate([_shorter(k, 1) for k, _ in grams.values()]))) + 1
-    models = [kneser_ney(*grams[lang], letters) for lang in sorted(grams)]
-    arrays = {"floor": np.full(len(models), -np.log2(letters))}
-    for length in range(1, ORDER + 1):
-        own = [m[length - 1] for m in models]
-        keys = np.unique(np.concatenate([level.keys for level in own]))
-        contexts = np.unique(np.concatenate([level.contexts for level in own]))
-        arrays[f"keys{length}"] = keys
-        arrays[f"logs{length}"] = np.log2(np.stack([level.probability(keys) for level in own], 1)).astype("f4").ravel()
-        arrays[f"contexts{length}"] = contexts
-        arrays[f"weights{length}"] = np.log2(np.stack([level.weight(contexts) for level in own], 1)).astype("f4").ravel()
-    return arrays
+    counts = written(counts, "sequences")
+    langs = sorted(row.lang for row in counts.select("lang").distinct().collect())  # one row per language
+    if not langs:
+        return Model([], 0, [])
+    levels = count_levels(counts, langs)
+    letters = levels[0].count() + 1
+    below, tables = None, []
+    for characters, level in enumerate(levels, 1):
+        below, contexts = fit_level(level, below, characters, letters)
+        tables += [below, contexts]
+    logs = F.array(*[F.log2(f"p{k}").cast("float") for k in range(len(langs))]).alias("logs")
+    rows = reduce(DataFrame.union, [t.select(F.lit(k).alias("table"), "key", logs) for k, t in enumerate(tables)])
+    unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))  # puts keys with the highest bit last
+    in_order = rows.repartitionByRange("table", unsigned).sortWithinPartitions("table", unsigned)
+    return Model(langs, letters, publish_parts(in_order, "languages"))
+
+
+def map_model(model: Model) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The (keys, logs) of every table of a published model, memory-mapped.
+
+    The first process of an executor joins the ranges to one file per column.
+    """
+    folder = published_path(model.files[0]) + "-joined"
+    os.makedirs(folder, exist_ok=True)
+    paths = [(f"{folder}/keys{k}", f"{folder}/logs{k}") for k in range(2 * ORDER)]
+    with open(f"{folder}/lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(f"{folder}/done"):
+            with ExitStack() as stack:
+                columns = [[stack.enter_context(open(path, "wb")) for path in pair] for pair in paths]
+                for name in model.files:
+                    for batch in pq.ParquetFile(published_path(name)).iter_batches():
+                        edges = np.searchsorted(batch.column("table").to_numpy(), np.arange(2 * ORDER + 1))
+                        for (keys, logs), start, end in zip(columns, edges[:-1], edges[1:]):
+                            part = batch.slice(start, end - start)
+                            keys.write(part.column("key").to_numpy().tobytes())
+                            logs.write(part.column("logs").flatten().to_numpy().tobytes())
+            open(f"{folder}/done", "w").close()
+    mapped = lambda path, kind: np.memmap(path, dtype=kind, mode="r").view(np.ndarray)
+    return [(mapped(keys, np.uint64), mapped(logs, np.float32).reshape(-1, len(model.langs))) for keys, logs in paths]
 
 
 class Scorer:
     """Cross-entropies of texts under every language of a model."""
 
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.floor = arrays["floor"]
-        width = len(self.floor)
-        self.tables = [
-            tuple(arrays[f"{name}{n}"].reshape(-1, width) if name in ("logs", "weights") else arrays[f"{name}{n}"]
-                  for name in ("keys", "logs", "contexts", "weights"))
-            for n in range(1, ORDER + 1)
-        ]
+    def __init__(self, model: Model):
+        self.floor = np.full(len(model.langs), -np.log2(model.letters))
+        tables = map_model(model)
+        self.tables = [(*tables[k], *tables[k + 1]) for k in range(0, len(tables), 2)]
 
     def logs(self, keys: np.ndarray, length: int = ORDER) -> np.ndarray:
         if not length:
@@ -222,24 +269,19 @@ def identify(
     200 of the training texts set aside. Equal entropies go to the first language in
     order of name.
     """
-    spark = docs.sparkSession
     known = docs.where(training & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")
     ).withColumn("aside", F.pmod("draw", F.lit(32)) == 0)
-    counts = count_sequences(known.where("NOT aside").select("lang", "text"))
-    langs = sorted(row.lang for row in known.select("lang").distinct().collect())  # one row per language
-    grams = dict(_most_frequent(counts, langs))
-    langs = sorted(grams)
+    model = build_model(count_sequences(known.where("NOT aside").select("lang", "text")))
+    langs = model.langs
     if not langs:
         return docs.select(
             F.col(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
         )
-    arrays = build_model(grams)
-    name = publish_file(spark, "languages", pack_arrays(arrays))
-    limit, spread = _calibrate(known.where("aside"), name, langs)
+    limit, spread = _calibrate(known.where("aside"), model)
 
     def run(texts: list[str]) -> list:
-        bits, letters = _scorer(name).entropies(texts)
+        bits, letters = _scorer(model).entropies(texts)
         found = letters > 0
         best = bits.argmin(axis=1)
         lowest = np.where(found, bits.min(axis=1), 0)
@@ -260,27 +302,16 @@ def identify(
 _scorers: dict[str, Scorer] = {}
 
 
-def _scorer(name: str) -> Scorer:
+def _scorer(model: Model) -> Scorer:
     """The published model, mapped once per Python process."""
+    name = model.files[0]
     if name not in _scorers:
         _scorers.clear()
-        _scorers[name] = Scorer(map_arrays(published_path(name)))
+        _scorers[name] = Scorer(model)
     return _scorers[name]
 
 
-def _most_frequent(counts: DataFrame, langs: list[str]) -> Iterator[tuple[str, tuple[np.ndarray, np.ndarray]]]:
-    """The sequences of each language, at most ``GRAMS_EACH``, in order of key."""
-    counts = written(counts, "sequences")
-    for lang in langs:
-        rows = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "key").limit(GRAMS_EACH).select("key", "n").toArrow()
-        if rows.num_rows:
-            keys, n = (rows.column(k).to_numpy() for k in ("key", "n"))
-            keys = keys.astype(np.uint64)
-            order = np.argsort(keys)
-            yield lang, (keys[order], n[order])
-
-
-def _calibrate(aside: DataFrame, name: str, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(aside: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Per language the entropy that 1 in 200 of its own texts exceeds, and the spread of its texts.
 
     Whole texts are scored where they are read; the driver gets a few numbers for each
@@ -288,10 +319,10 @@ def _calibrate(aside: DataFrame, name: str, langs: list[str]) -> tuple[np.ndarra
     """
     drawn = aside.select("draw").distinct().orderBy("draw").limit(CALIBRATION_TEXTS)
     sample = aside.join(F.broadcast(drawn), "draw", "left_semi")
-    scored = map_texts(sample, "lang", "text", "bits array<double>", lambda texts: [list(_scorer(name).entropies(texts)[0])])
+    scored = map_texts(sample, "lang", "text", "bits array<double>", lambda texts: [list(_scorer(model).entropies(texts)[0])])
     rows = scored.collect()
-    limit, spread = np.full(len(langs), np.inf), np.ones(len(langs))
-    for k, lang in enumerate(langs):
+    limit, spread = np.full(len(model.langs), np.inf), np.ones(len(model.langs))
+    for k, lang in enumerate(model.langs):
         own = np.array([row.bits[k] for row in rows if row.lang == lang])
         if len(own):
             limit[k], spread[k] = np.quantile(own, 0.995), max(float(own.std()), 0.05)

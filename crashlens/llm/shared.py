@@ -120,6 +120,17 @@ def publish_file(spark: SparkSession, name: str, content: bytes) -> str:
     return unique
 
 
+def publish_parts(df: DataFrame, name: str) -> list[str]:
+    """Let tasks write ``df`` to the shared folder, and every executor fetch its own copy of the Parquet files.
+
+    Returns their names in the order of partitions, each to pass to ``published_path``.
+    """
+    files = written(df, name).inputFiles()
+    for file in files:
+        df.sparkSession.sparkContext.addFile(file)
+    return sorted(file.rsplit("/", 1)[1] for file in files)
+
+
 def published_path(name: str) -> str:
     return SparkFiles.get(name)
 

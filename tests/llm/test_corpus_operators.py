@@ -277,6 +277,24 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in untaught} == {"und"}
 
 
+def test_rare_sequences_of_a_large_language_count(spark):
+    # Made-up texts: "aa" has over 500,000 sequences seen twice, and some in other letters seen once.
+    chance = random.Random(4)
+    common = ["".join(map(chr, chance.choices(range(0x4E00, 0x9F00), k=20_000))) for _ in range(30)]
+    rare = ["".join(chance.choices("abcdefgh", k=300)) for _ in range(8)]
+    other = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(8)]
+    taught = [(t, "aa") for t in common * 2 + rare] + [(t, "bb") for t in other]
+    sought = [(text[50:250], None) for text in rare]
+    rows = [(k, *row) for k, row in enumerate(taught + sought)]
+    counts = language_id.count_sequences(spark.createDataFrame(taught, "text string, lang string").select("lang", "text"))
+    model = language_id.build_model(counts)
+    keys = language_id.map_model(model)[-2][0]
+    assert len(keys) == counts.select("key").distinct().count() > 500_000 and (keys[1:] > keys[:-1]).all()
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(table, F.col("lang").isNotNull()).where(F.col("doc_id") >= len(taught)).collect()
+    assert [r.lang_pred for r in found] == ["aa"] * len(sought)
+
+
 def test_url_rules_and_cascades(spark):
     rules = [url_filter.Rule.parse(*r) for r in [("allow", "org/"), ("block", "a.org/x/"), ("block", "com/de/")]]
     urls = ["http://B.org/y?z", "http://c.a.org/x/1", "http://q.com/de/1", "http://q.com/en/1", "nothing", None, "x://r.com"]
