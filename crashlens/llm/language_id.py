@@ -26,7 +26,6 @@ from crashlens.llm.shared import map_texts, publish_parts, published_path, text_
 ORDER = 4
 UNKNOWN = "und"
 KEPT_AT_ONCE = 1_000_000
-CALIBRATION_TEXTS = 4_000  # training texts set aside to calibrate rejection
 _letters: list[np.ndarray] = []
 
 
@@ -314,16 +313,18 @@ def _scorer(model: Model) -> Scorer:
 def _calibrate(aside: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Per language the entropy that 1 in 200 of its own texts exceeds, and the spread of its texts.
 
-    Whole texts are scored where they are read; the driver gets a few numbers for each
-    of ``CALIBRATION_TEXTS`` of them.
+    All texts set aside count, so that rare languages have theirs too.
     """
-    drawn = aside.select("draw").distinct().orderBy("draw").limit(CALIBRATION_TEXTS)
-    sample = aside.join(F.broadcast(drawn), "draw", "left_semi")
-    scored = map_texts(sample, "lang", "text", "bits array<double>", lambda texts: [list(_scorer(model).entropies(texts)[0])])
-    rows = scored.collect()
-    limit, spread = np.full(len(model.langs), np.inf), np.ones(len(model.langs))
-    for k, lang in enumerate(model.langs):
-        own = np.array([row.bits[k] for row in rows if row.lang == lang])
-        if len(own):
-            limit[k], spread[k] = np.quantile(own, 0.995), max(float(own.std()), 0.05)
+    langs = model.langs
+    scored = map_texts(
+        aside.where(F.col("lang").isin(langs)), "lang", "text", "bits array<double>",
+        lambda texts: [list(_scorer(model).entropies(texts)[0])],
+    )
+    own = F.element_at("bits", F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int"))
+    rows = scored.select("lang", own.alias("own")).groupBy("lang").agg(
+        F.percentile_approx("own", 0.995, 10_000).alias("limit"), F.stddev_pop("own").alias("spread")
+    )
+    limit, spread = np.full(len(langs), np.inf), np.ones(len(langs))
+    for row in rows.collect():  # one row per language
+        limit[langs.index(row.lang)], spread[langs.index(row.lang)] = row.limit, max(row.spread, 0.05)
     return limit, spread

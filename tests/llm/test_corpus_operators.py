@@ -295,6 +295,13 @@ def test_rare_sequences_of_a_large_language_count(spark):
     assert [r.lang_pred for r in found] == ["aa"] * len(sought)
 
 
+def test_rejection_is_calibrated_for_rare_languages(spark):
+    rows = [("aa", "balo milo", k) for k in range(4500)] + [("bb", "urk gno", k) for k in range(5000, 5010)]
+    aside = spark.createDataFrame(rows, "lang string, text string, draw long")
+    model = language_id.build_model(language_id.count_sequences(aside.select("lang", "text")))
+    assert np.isfinite(language_id._calibrate(aside, model)[0]).all()
+
+
 def test_url_rules_and_cascades(spark):
     rules = [url_filter.Rule.parse(*r) for r in [("allow", "org/"), ("block", "a.org/x/"), ("block", "com/de/")]]
     urls = ["http://B.org/y?z", "http://c.a.org/x/1", "http://q.com/de/1", "http://q.com/en/1", "nothing", None, "x://r.com"]
