@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact_duplicates, language_id, lexicon, near_duplicates, packing, personal_data
-from crashlens.llm import quality_rules, repeated_passages, token_counts, url_filter
+from crashlens.llm import benchmark_overlap, collocations, exact_duplicates, language_id, lexicon, near_duplicates
+from crashlens.llm import packing, personal_data, quality_rules, repeated_passages, token_counts, url_filter
 from crashlens.llm.shared import read_table
 from crashlens.llm.url_filter import Rule
 
@@ -93,3 +93,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts of every document and the one that stays."""
     return exact_duplicates.find_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items: runs of ten words, or whole shorter items."""
+    documents, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return benchmark_overlap.find_overlaps(documents, items)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance, at least 100 times."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

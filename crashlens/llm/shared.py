@@ -24,10 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: cuts lineage, survives lost executors."""
+def written(df: DataFrame, purpose: str, by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: cuts lineage, survives lost executors.
+
+    With ``by``, rows lie in a folder per value of these columns, and only those asked for are read.
+    """
     path = workspace.fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*by or []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -150,7 +153,11 @@ def pack_arrays(arrays: dict[str, np.ndarray]) -> bytes:
 
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
-    data = np.memmap(path, dtype=np.uint8, mode="r").view(np.ndarray)
+    return unpack_arrays(np.memmap(path, dtype=np.uint8, mode="r").view(np.ndarray))
+
+
+def unpack_arrays(data: np.ndarray) -> dict[str, np.ndarray]:
+    """The arrays of ``pack_arrays``, as views of its bytes."""
     head = bytes(data[: 1 << 16]).split(b"\n", 1)[0]
     out = {}
     for entry in head.decode().strip().split(";"):
