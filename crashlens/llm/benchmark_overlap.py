@@ -201,10 +201,12 @@ def build_automata(
     automata = sharded.groupBy("shard").applyInPandas(build, "words binary, items array<string>, arrays binary")
     path = workspace.fresh_dir(spark, "automata")
     automata.write.option("maxRecordsPerFile", 1).parquet(path)
-    files = sorted(f for f in spark.read.parquet(path).inputFiles())
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return [file.rsplit("/", 1)[1] for file in files]
+    built = spark.read.parquet(path)
+    filled = {row[0] for row in built.select("_metadata.file_name").distinct().collect()}  # tasks without rows write files too
+    for file in built.inputFiles():
+        if file.rsplit("/", 1)[1] in filled:
+            spark.sparkContext.addFile(file)
+    return sorted(filled)
 
 
 class Matcher:
