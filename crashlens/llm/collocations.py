@@ -130,7 +130,14 @@ class Reached:
         return self.scans
 
 
-_reached = Reached()  # of this Python process
+_reached: list[Reached] = []
+
+
+def reached_scans(files: list[tuple[int, str]]) -> np.ndarray:
+    """The cells of the published ``files``, kept in this Python process from scan to scan."""
+    if not _reached:
+        _reached.append(Reached())
+    return _reached[0].update(files)
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -189,7 +196,7 @@ def scan_shard(
     """Counts of the phrases that are due in one scan, per chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = _reached.update(files)
+        reached = reached_scans(files)
         for batch in batches:
             for k in range(len(batch)):
                 lang, vocabulary, numbers = (column[k] for column in batch.columns)
