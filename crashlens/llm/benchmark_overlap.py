@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import workspace
-from crashlens.llm.shared import append_columns, map_texts, pack_arrays, published_path, unpack_arrays
+from crashlens.llm.shared import append_columns, free_name, map_texts, pack_arrays, published_path, unpack_arrays
 
 WINDOW = 10
 PIECE_WORDS = 20_000  # a longer item is cut into overlapping pieces
@@ -379,9 +379,7 @@ def remove_overlaps(
     files = build_automata(items, window, item_id_col, item_text_col)
     if not files:
         return docs
-    new = "left"
-    while new in docs.columns:
-        new += "_"
+    new = free_name(docs, "left")
 
     def run(texts: list[str]) -> list:
         left = [cut(t, f.hit, most_share) for t, f in zip(texts, overlaps(texts, files, window))]

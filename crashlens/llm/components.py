@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two star operations until every node points at the smallest one of
     its component: first larger neighbours are hooked to a node's smallest
     neighbour, then smaller ones. The number of rounds grows with the logarithm
-    of the nodes; each round is written to the shared folder.
+    of the nodes; each round is written to the shared folder. So are the smallest
+    neighbours before they are joined: Spark can then split a node with very many links.
     """
     now = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
     before = None
@@ -33,13 +34,13 @@ def _state(edges: DataFrame) -> tuple:
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    smallest = written(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")), "smallest")
     hooked = both.where("b > a").join(smallest, "a")
     return hooked.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     """Edges point from the larger to the smaller node here."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = written(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest")
     hooked = edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return hooked.union(smallest).distinct()

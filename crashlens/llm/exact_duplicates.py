@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.shared import written
+from crashlens.llm.shared import free_name, written
 
 WHITE_SPACE = " \t\n\v\f\r"
 BUCKET_ENTRIES = 200_000
@@ -112,12 +112,13 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns; repeated rows of one id stay once."""
+    key, sha, keep = (free_name(docs, name) for name in ("key", "sha", "keep"))
     index = build_index(docs, id_col, text_col).select(
-        F.col("key").alias("_key"), F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep")
+        F.col("key").alias(key), F.col("text_sha256").alias(sha), F.col("keep_id").alias(keep)
     )
     text = normalised(F.col(text_col))
-    rows = docs.withColumns({"_key": F.xxhash64(text), "_sha": F.sha2(text, 256)})
-    kept = rows.join(index, ["_key", "_sha"]).where(F.col(id_col).eqNullSafe(F.col("_keep")))
+    rows = docs.withColumns({key: F.xxhash64(text), sha: F.sha2(text, 256)})
+    kept = rows.join(index, [key, sha]).where(F.col(id_col).eqNullSafe(F.col(keep)))
     if docs.groupBy(id_col).count().where("count > 1").head(1):
-        kept = kept.dropDuplicates([id_col, "_sha"])
+        kept = kept.dropDuplicates([id_col, sha])
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
-from crashlens.llm.shared import append_columns, map_texts, written
+from crashlens.llm.shared import append_columns, free_name, map_texts, written
 
 BITS = 64
 SEED = 42
@@ -186,7 +186,8 @@ def verified_links(keys: DataFrame, distance: int) -> DataFrame:
     A bucket of more than ``BLOCK`` fingerprints is dealt in blocks, and every two
     blocks meet in a task, so no task grows with a bucket and no pair is missed.
     """
-    sizes = keys.groupBy("part", "key").count().where("count > 1")
+    # Written before the join, so that Spark can split a bucket that holds very many rows.
+    sizes = written(keys.groupBy("part", "key").count().where("count > 1"), "buckets")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     cells = (
@@ -275,7 +276,7 @@ def near_duplicate_groups(
     prints = written(fingerprints(docs, words_each, id_col, text_col), "fingerprints")
     named = linked_fingerprints(prints, distance, id_col)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(names, "component").select("fingerprint", "component_id")
+    groups = written(named.join(names, "component").select("fingerprint", "component_id"), "groups")
     return prints.join(groups, "fingerprint").select(
         F.col(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -292,12 +293,13 @@ def keep_first(
     prints = written(fingerprints(docs, words_each, id_col, text_col), "fingerprints")
     place = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")
     first = linked_fingerprints(prints, distance, id_col).groupBy("component").agg(F.min(place).alias("first"))
-    kept = first.select(F.col("first.first_id").alias("_kept"), F.col("first.fingerprint").alias("_kept_print"))
-    same_id = F.col(id_col).eqNullSafe(F.col("_kept"))
+    keep, keep_print, own_print = (free_name(docs, name) for name in ("keep", "keep_print", "print"))
+    kept = first.select(F.col("first.first_id").alias(keep), F.col("first.fingerprint").alias(keep_print))
+    same_id = F.col(id_col).eqNullSafe(F.col(keep))
     if not prints.groupBy(id_col).count().where("count > 1").head(1):
         return docs.join(kept, same_id, "left_semi")
     rows = append_columns(
-        docs, text_col, "_print long", lambda texts: [pa.array([fingerprint(t, words_each) for t in texts], pa.int64())]
+        docs, text_col, f"{own_print} long", lambda texts: [pa.array([fingerprint(t, words_each) for t in texts], pa.int64())]
     )
-    rows = rows.join(kept, same_id & (F.col("_print") == F.col("_kept_print")), "left_semi")
-    return rows.dropDuplicates([id_col, "_print"]).drop("_print")
+    rows = rows.join(kept, same_id & (F.col(own_print) == F.col(keep_print)), "left_semi")
+    return rows.dropDuplicates([id_col, own_print]).drop(own_print)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.shared import append_columns, map_texts
+from crashlens.llm.shared import append_columns, free_name, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -32,11 +32,17 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
-# Letters of other scripts that look like Latin ones, and their Latin twins.
+# Letters that look like Latin ones without being derived from them, and their Latin twins.
 LOOK_ALIKES = dict(
     zip(
-        "АВЕКМНОРСТУХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοɑɡıℓ",
-        "ABEKMHOPCTYXaeopcyxijsdqwABEZHIKMNOPTYXoagil",
+        "АВЕКМНОРСТУХІЈЅԌԚԜҮҺаеорсухіјѕԁԛԝһӏүгкмптьвн"  # Cyrillic
+        "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβγεικνορτυχωη"  # Greek
+        "ՕՍԼօոսհցք"  # Armenian
+        "ɑɡıɪʟʏɩøØđĐłŁħŧ",  # Latin letters of their own
+        "ABEKMHOPCTYXIJSGQWYhaeopcyxijsdqwhlyrkmntbbh"
+        "ABEZHIKMNOPTYXabyeikvoptuxwn"
+        "OULonuhgf"
+        "agiiLYioOdDlLht",
     )
 )
 # Signs that look like the punctuation of identifiers.
@@ -49,17 +55,28 @@ DIGIT_WORDS = {
 }
 
 
-def _character_table() -> dict[int, str]:
-    table = {ord(a): b for a, b in {**LOOK_ALIKES, **SIGNS}.items()} | {ord(c): "" for c in INVISIBLE}
-    table |= {code: chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}  # full-width forms of ASCII
+def _twins() -> dict[str, str]:
+    """Characters beyond ASCII and the one character they stand for.
+
+    Unicode itself derives most of them from a Latin letter or a digit: full-width and
+    mathematical letters, letters with accents, the digits of all scripts.
+    """
+    table = {**LOOK_ALIKES, **SIGNS}
+    table |= {chr(code): chr(code - 0xFEE0) for code in range(0xFF01, 0xFF5F)}  # full-width forms of ASCII
     for code in range(0x80, 0x20000):
-        if unicodedata.category(chr(code)) == "Nd":
-            table.setdefault(code, str(unicodedata.digit(chr(code))))
+        kind = unicodedata.category(chr(code))
+        if kind == "Nd":
+            table.setdefault(chr(code), str(unicodedata.digit(chr(code))))
+        elif kind[0] == "L" and unicodedata.decomposition(chr(code)):
+            plain = [c for c in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(c)]
+            if len(plain) == 1 and (plain[0].isascii() or plain[0] in LOOK_ALIKES):
+                table.setdefault(chr(code), LOOK_ALIKES.get(plain[0], plain[0]))
     return table
 
 
-CHARACTERS = _character_table()
-ODD_CHARACTER = re.compile("[" + "".join(map(re.escape, map(chr, sorted(CHARACTERS)))) + "]")
+TWINS = _twins()
+BEYOND_ASCII = re.compile(r"[^\x00-\x7F]")
+UNSEEN = re.compile(f"[{INVISIBLE}]")
 
 WORD = "|".join(DIGIT_WORDS)
 ITEM = rf"(?:(?:{WORD})(?![A-Za-z])|[0-9]++)"
@@ -114,11 +131,14 @@ class Edited:
         )
 
 
-def plain_characters(text: str) -> list[tuple[int, int, str]]:
-    """Edits that turn look-alike characters into ASCII and drop invisible ones."""
-    if text.isascii():
-        return []
-    return [(m.start(), m.end(), CHARACTERS[ord(m[0])]) for m in ODD_CHARACTER.finditer(text)]
+def look_alikes_undone(text: str) -> str:
+    """The text with look-alike characters as ASCII; all positions stay."""
+    return text if text.isascii() else BEYOND_ASCII.sub(lambda m: TWINS.get(m[0], m[0]), text)
+
+
+def without_invisible(text: str) -> list[tuple[int, int, str]]:
+    """Edits that drop invisible characters."""
+    return [] if text.isascii() else [(*m.span(), "") for m in UNSEEN.finditer(text)]
 
 
 def plain_letters(text: str) -> list[tuple[int, int, str]]:
@@ -161,7 +181,7 @@ def plain_brackets(text: str) -> list[tuple[int, int, str]]:
 
 
 def plain_addresses(text: str) -> list[tuple[int, int, str]]:
-    """Edits that turn "name at host dot com" and "first.last at host.com" into addresses."""
+    """Edits that turn "name at host dot com", "first.last at host.com" and "first dot last@host.com" into addresses."""
     edits = []
     done = 0
     for at in AT.finditer(text):
@@ -169,11 +189,12 @@ def plain_addresses(text: str) -> list[tuple[int, int, str]]:
         if not host:
             continue
         spelled = DOT.search(host[0])
-        if not spelled and (at[0] == "@" or not TOP_DOMAIN.search(host[0])):
+        if not spelled and not TOP_DOMAIN.search(host[0]):
             continue
         first = max(done, at.start() - LONGEST_NAME)
         name = BEFORE_AT.search(text[first : at.start()])
-        if name and (spelled or NO_WORD.search(name[0])):  # "look at example.com" is prose
+        unlike_words = DOT if at[0] == "@" else NO_WORD
+        if name and (spelled or unlike_words.search(name[0])):  # "look at example.com" is prose
             start = first + name.start()
             edits += [(m.start(), m.end(), ".") for m in DOT.finditer(text, start, at.start())]
             edits += [(*at.span(), "@")] if at[0] != "@" else []
@@ -182,7 +203,7 @@ def plain_addresses(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
-TRANSDUCERS = (plain_characters, plain_letters, plain_digits, plain_brackets, plain_addresses)
+TRANSDUCERS = (without_invisible, plain_letters, plain_digits, plain_brackets, plain_addresses)
 
 
 def luhn(digits: str) -> bool:
@@ -220,20 +241,23 @@ def find_plain(text: str) -> list[Span]:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that appear only once disguises are undone, at their source positions."""
+    """Identifiers that appear only once disguises are undone, at their source positions.
+
+    What lies inside an identifier as written is left out; what reaches beyond it stays.
+    """
     steps = []
-    now = text
+    now = folded = look_alikes_undone(text)
     for transducer in TRANSDUCERS:
         if edits := transducer(now):
             steps.append(Edited(now, edits))
             now = steps[-1].text
-    if not steps:
+    if not steps and folded == text:
         return []
     found = []
     for kind, start, end in find_plain(now):
         for step in reversed(steps):
             start, end = step.back(start, end)
-        if not any(k == kind and start < b and a < end for k, a, b in plain):
+        if not any(k == kind and a <= start and end <= b for k, a, b in plain):
             found.append((kind, start, end))
     return found
 
@@ -292,10 +316,11 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars")
     def run(texts: list[str]) -> list:
         return [pa.array([new if (new := redacted(t)) != t else None for t in texts], pa.string())]
 
-    rows = append_columns(docs, text_col, "_redacted string", run)
-    changed = F.col("_redacted").isNotNull()
-    new = {text_col: F.coalesce("_redacted", text_col)}
+    redacted_col = free_name(docs, "redacted")
+    rows = append_columns(docs, text_col, f"{redacted_col} string", run)
+    changed = F.col(redacted_col).isNotNull()
+    new = {text_col: F.coalesce(redacted_col, text_col)}
     if length_col in docs.columns:
         kind = docs.schema[length_col].dataType
-        new[length_col] = F.when(changed, F.char_length("_redacted").cast(kind)).otherwise(F.col(length_col))
-    return rows.withColumns(new).drop("_redacted")
+        new[length_col] = F.when(changed, F.char_length(redacted_col).cast(kind)).otherwise(F.col(length_col))
+    return rows.withColumns(new).drop(redacted_col)

@@ -179,14 +179,16 @@ def rules_from_labels(counts: DataFrame, labels: DataFrame, id_col: str = "doc_i
     run: the texts with the smallest hashes of their ids.
     """
     known = labels.where("quality IS NOT NULL").select(F.col(id_col).alias("_id"), "quality")
-    rows = (
+    labelled = (
         counts.where(~base_failed())
         .join(known, F.col(id_col) == F.col("_id"))
         .select(F.xxhash64("_id").alias("order"), (F.col("quality") == 0).alias("bad"), *[ratio_column(r).alias(r) for r in RATIOS])
-        .orderBy("order", "bad", *RATIOS)
-        .limit(sample)
-        .collect()
     )
+    # Hashes are spread evenly: a tenth more than the sample lies below this one, and only those are sorted.
+    share = min(1.0, 1.1 * sample / max(labelled.count(), 1))
+    low = labelled.where(F.col("order") <= int((share - 0.5) * (2**64 - 2**12)))
+    rows = written(low.orderBy("order", "bad", *RATIOS).limit(sample), "labelled").collect()
+    rows.sort(key=lambda row: (row.order, row.bad, *(row[name] for name in RATIOS)))
     values = {name: np.array([row[name] for row in rows], dtype=float) for name in RATIOS}
     return learn_rules(values, np.array([row.bad for row in rows], dtype=bool))
 
@@ -210,7 +212,9 @@ def keep_good(
     """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
     counts = written(map_texts(docs, id_col, text_col, COUNT_SCHEMA, statistics), "statistics")
     rules = rules_from_labels(counts, labels, id_col, sample)
-    prefix = "_statistic_"
+    prefix = "statistic_"
+    while any(column.lower().startswith(prefix) for column in docs.columns):
+        prefix += "_"
     schema = ", ".join(f"{prefix}{name} long" for name in COUNTS)
     judged = append_columns(docs, text_col, schema, statistics).where(verdict(rules, prefix))
     return judged.select(*[F.col(f"`{c}`") for c in docs.columns])

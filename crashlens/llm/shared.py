@@ -34,6 +34,14 @@ def written(df: DataFrame, purpose: str, by: list[str] | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one, that is no column of ``df`` in upper or lower case."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_texts(
     docs: DataFrame,
     id_col: str,

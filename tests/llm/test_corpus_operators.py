@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from crashlens.llm import exact_duplicates, language_id, lexicon, near_duplicates, packing, personal_data
+from crashlens.llm import benchmark_overlap, exact_duplicates, language_id, lexicon, near_duplicates, packing, personal_data
 from crashlens.llm import quality_rules, repeated_passages, token_counts, url_filter
 from crashlens.llm.bpe import PieceEncoder
 from pyspark.sql import functions as F
@@ -213,6 +213,8 @@ def test_packing_places_every_token_once(docs, empty):
         ("host 10 dot 0 dot 0 dot 255", "ip", "10 dot 0 dot 0 dot 255"),
         ("call +1 five five five 0 1 2 3 four five six now", "phone", "+1 five five five 0 1 2 3 four five six"),
         ("call +1 555 O12 3456", "phone", "+1 555 O12 3456"),
+        ("mail jane@𝐞xample.com now", "email", "jane@𝐞xample.com"),
+        ("mail jαne@exαmple.com now", "email", "jαne@exαmple.com"),
         ("pay 4111 one one one one 1111 1111 today", "card", "4111 one one one one 1111 1111"),
     ],
 )
@@ -220,6 +222,19 @@ def test_disguised_personal_data_is_found_in_place(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in personal_data.all_spans(text)[1]] == [(kind, found)]
 
 
+@pytest.mark.parametrize(
+    "text, left",
+    [  # made-up addresses, each partly disguised: the part as written is one by itself
+        ("to jоhn.smith@example.com now", "to [EMAIL] now"),
+        ("to jane dot doe@example.com now", "to [EMAIL] now"),
+        ("to josé.doe@example.com now", "to [EMAIL] now"),
+        ("to doe@example.com now", "to [EMAIL] now"),
+    ],
+)
+def test_partly_disguised_addresses_are_replaced_whole(text, left):
+    assert personal_data.redacted(text) == left
+
+
 def test_plain_personal_data_equals_its_patterns():
     # Made-up strings of the characters that identifiers are made of.
     patterns = {
@@ -248,6 +263,25 @@ def test_prose_is_left_alone(text):
     assert personal_data.redacted(text) == text
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    taken = ["key", "sha", "keep", "keep_print", "print", "redacted", "left", "statistic_n_words", "KEY_"]
+    schema = "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in taken)
+    words = " ".join(f"word{n}" for n in range(60))
+    rows = [(k, t, *taken) for k, t in enumerate([words, words, words + " end", "jane@example.com " + words[9:]])]
+    docs = spark.createDataFrame(rows + [(3, "another text " + words, *taken)], schema)
+    items = spark.createDataFrame([(1, "word1 word2")], "item_id long, text string")
+    for stage in (
+        exact_duplicates.drop_duplicates,
+        near_duplicates.keep_first,
+        personal_data.redact,
+        lambda d: quality_rules.keep_good(d, spark.createDataFrame([], "doc_id long, quality int")),
+        lambda d: benchmark_overlap.remove_overlaps(d, items),
+    ):
+        left = stage(docs)
+        assert left.columns == docs.columns
+        assert {tuple(row)[2:] for row in left.collect()} == {tuple(taken)}
+
+
 def test_redaction_keeps_rows_and_columns(docs, texts):
     assert personal_data.redact(docs).exceptAll(docs).count() == 0
     assert personal_data.find_personal_data(docs).count() == len(texts)
