@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.shared import publish_parts, published_path, text_slices, written
 
 LONGEST = 5
-SHARDS = 3
+SHARDS = 2
 CHUNK_WORDS = 1_000_000
 CELL_BITS = 24
 NEVER = 1 << 14  # later than any scan
@@ -178,16 +178,15 @@ def phrases_in_chunk(
             [
                 pa.array([lang] * len(first), pa.string()),
                 pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                pa.array(np.full(len(first), size, dtype=np.int32)),
-                pa.array(starts[first].astype(np.int32)),
-                pa.array(_cells(hashes[first])),
+                pa.array(starts[first].astype(np.int64) << 27 | size << 24 | _cells(hashes[first])),
                 pa.array(times.astype(np.int64)),
             ],
-            names=["lang", "phrase", "size", "start", "cell", "n"],
+            names=["lang", "phrase", "place", "n"],
         )
 
 
-PHRASES = "lang string, phrase string, size int, start int, cell int, n long"
+# The place of a phrase is the scan it starts in, its words and its cell in one number, as very many rows carry it.
+START, SIZE, CELL = "shiftright(place, 27)", "CAST(shiftright(place, 24) & 7 AS INT)", "CAST(place & 16777215 AS INT)"
 
 
 def scan_shard(
@@ -204,7 +203,7 @@ def scan_shard(
                 yield from phrases_in_chunk(lang.as_py(), vocabulary.values, ids, scan, shards, longest, reached)
 
     due = chunks.where(F.col("shard") == scan % shards).select("lang", "vocabulary", "numbers")
-    return due.mapInArrow(run, PHRASES)
+    return due.mapInArrow(run, "lang string, phrase string, place long, n long")
 
 
 def frequent_phrases(chunks: DataFrame, least: int, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
@@ -218,14 +217,14 @@ def frequent_phrases(chunks: DataFrame, least: int, longest: int = LONGEST, shar
         now = found.withColumn("before", F.lit(0).cast("long"))
         if running is not None:
             now = now.union(running.select(*found.columns, F.col("n").alias("before")))
-        totals = now.groupBy("lang", "phrase", "size", "start", "cell").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
-        ended = F.col("start") + shards - 1 <= scan
+        totals = now.groupBy("lang", "phrase", "place").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+        ended = F.expr(START) + shards - 1 <= scan
         totals = written(totals.where(~ended | (F.col("n") >= least)), "phrases")
-        finished.append(totals.where(ended).select("lang", "phrase", "size", "n"))
+        finished.append(totals.where(ended).select("lang", "phrase", F.expr(SIZE).alias("size"), "n"))
         running = totals.where(~ended)
-        fresh = totals.where((F.col("n") >= least) & (F.col("before") < least) & (F.col("size") < longest))
+        fresh = totals.where((F.col("n") >= least) & (F.col("before") < least) & (F.expr(SIZE) < longest))
         if not fresh.isEmpty():
-            files = files + [(scan, name) for name in publish_parts(fresh.select("cell").distinct(), "reached")]
+            files = files + [(scan, name) for name in publish_parts(fresh.select(F.expr(CELL).alias("cell")).distinct(), "reached")]
             last_reached = scan
         scan += 1
     return reduce(DataFrame.union, finished)
