@@ -28,7 +28,7 @@ UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 
 
-def _manifest_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+def manifest_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
     """(all manifest numbers, committed manifest numbers) under ``path``."""
     every, committed = [], []
     for name, is_committed in folders.child_folders(spark, path):
@@ -61,7 +61,7 @@ class CurrentStateTable:
         return f"{self.path}/v={number:06d}"
 
     def current_version(self) -> int | None:
-        committed = _manifest_numbers(self.spark, self.path)[1]
+        committed = manifest_numbers(self.spark, self.path)[1]
         return committed[-1] if committed else None
 
     def months(self) -> dict[str, str]:
@@ -119,7 +119,7 @@ class CurrentStateTable:
         self.merged_with(current, delivery).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
         written = [name.split("=", 1)[1] for name, _ in folders.child_folders(self.spark, folder) if "=" in name]
         now = {m: f for m, f in months.items() if m not in touched} | dict.fromkeys(written, folder)
-        every = _manifest_numbers(self.spark, self.path)[0]
+        every = manifest_numbers(self.spark, self.path)[0]
         number = (every[-1] if every else 0) + 1
         manifest = self.spark.createDataFrame(sorted(now.items()), "month string, folder string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(self._manifest(number))

@@ -43,15 +43,16 @@ REQUIRED_COLUMNS = {
     t.PERSONS: (
         "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_ETHNICITY_ID",
         "PRSN_GNDR_ID", "PRSN_AIRBAG_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID",
-        "DRVR_LIC_CLS_ID", "DRVR_ZIP", "DEATH_CNT",
+        "DRVR_LIC_CLS_ID", "DRVR_ZIP", "DEATH_CNT", "PRSN_AGE", "PRSN_REST_ID", "PRSN_HELMET_ID", "CRASH_TS",
+        "REPORTED_TS",
     ),
     t.UNITS: (
         "CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
         "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "CONTRIB_FACTR_1_ID",
         "CRASH_TS", "REPORTED_TS",
     ),
-    t.CHARGES: ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE"),
-    t.DAMAGES: ("CRASH_ID",),
+    t.CHARGES: ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR", "REPORTED_TS"),
+    t.DAMAGES: ("CRASH_ID", "REPORTED_TS"),
     t.RESTRICTIONS: ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_RESTRIC_ID"),
     t.ENDORSEMENTS: ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_ENDORS_ID"),
 }
