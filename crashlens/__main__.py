@@ -56,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--parquet", help="folder holding <table>.parquet extracts")
     rep.add_argument("--replace", action="store_true", help="replace the answer folders of an earlier run")
     source.add_argument("--csv", nargs="+", metavar="NAME=PATH", help="header CSV extracts by short name")
+    rep.add_argument(
+        "--single-line", action="store_true", help="no value of the CSV extracts spans lines; large files are then read by many tasks"
+    )
 
     one = sub.add_parser("query", help="run one query and print its first rows")
     one.add_argument("name")
@@ -77,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.parquet:
             tables = CrashTables.from_folder(spark, args.parquet)
         else:
-            tables = csv_files.load_crash_csvs(spark, _parse_mapping(args.csv))
+            tables = csv_files.load_crash_csvs(spark, _parse_mapping(args.csv), multi_line=not args.single_line)
         taken = [
             name for name in report.ANALYSES
             if folders.path_exists(spark, report.answer_path(args.out, name))

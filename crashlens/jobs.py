@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import workspace
 from crashlens.plans import analyses as a
-from crashlens.plans import clean_store, death_patterns, injury_risk
+from crashlens.plans import charge_history, charge_texts, clean_store, death_patterns, injury_risk
 from crashlens.plans import estimates as e
 from crashlens.plans import licensing
 from crashlens.plans import primitives as p
 from crashlens.plans import quality as q
-from crashlens.plans import report
+from crashlens.plans import report, report_delays
 from crashlens.plans import unit_linked as u
 from crashlens.sources import csv_files
 from crashlens.sources.tables import TABLE_NAMES, CrashTables
@@ -345,3 +345,20 @@ def injury_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = clean_store.CleanStore(spark, workspace.fresh_dir(spark, "crash_store"))
     return store.rebuild(_tables(spark, data_dir).by_table_name())
+
+
+# --- charges and delays over time ---------------------------------------------------
+
+def charges_with_unit_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return charge_history.charges_with_unit_as_reported(t.charges, t.units)
+
+
+def charge_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charge_texts.charge_text_groups(_tables(spark, data_dir).charges)
+
+
+def report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = workspace.fresh_dir(spark, "report_delays")
+    report_delays.store_delay_summaries(_tables(spark, data_dir).units, path)
+    return report_delays.delay_quantiles(spark, path)

@@ -20,6 +20,7 @@ from crashlens.plans.quality import duplicate_row_report
 from crashlens.plans.record_store import PERSON_KEY, UNIT_KEY
 from crashlens.sources import folders
 from crashlens.sources import tables as t
+from crashlens.workspace import stored
 
 # Parents come before their children: (table, key of its current row, parent, key in the parent).
 LINKS = (
@@ -68,7 +69,9 @@ class CleanStore:
             rows = latest_per_key(extracts[table], key) if key else extracts[table].distinct()
             if parent:
                 keys = self._read(folder, parent, extracts[parent].schema, True).select(*parent_key).distinct()
-                joined = rows.join(keys.withColumn(LINKED, F.lit(True)), list(parent_key), "left")
+                # Written before the join, so that Spark can split a parent with very many rows.
+                keys = stored(keys.withColumn(LINKED, F.lit(True)), "parent_keys")
+                joined = rows.join(keys, list(parent_key), "left")
                 rows = joined.select(*rows.columns, F.coalesce(LINKED, F.lit(False)).alias(LINKED))
             else:
                 rows = rows.withColumn(LINKED, F.lit(True))

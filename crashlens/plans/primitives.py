@@ -14,6 +14,7 @@ from crashlens.functions import vocabulary as v
 from crashlens.operators import relational as r
 from crashlens.plans import analyses as a
 from crashlens.plans import sql_text as s
+from crashlens.workspace import stored
 
 TIME_COLUMNS = ("CRASH_TS", "REPORTED_TS")
 
@@ -194,9 +195,12 @@ SELECT * FROM crash_units WHERE VEH_LIC_STATE_ID IN (
 
 
 def join_multi_semi(units: DataFrame, charges: DataFrame, persons: DataFrame) -> DataFrame:
-    """Unit rows of crashes with both a speeding charge and a licensed person."""
+    """Unit rows of crashes with both a speeding charge and a licensed person.
+
+    The crashes are written before the join, so that Spark can split one with very many units.
+    """
     crashes = a.crashes_with_all(a.speeding_charge_crashes(charges), a.licensed_person_crashes(persons))
-    return r.keep_keys_present(units, crashes)
+    return r.keep_keys_present(units, stored(crashes, "speeding_licensed_crashes"))
 
 
 JOIN_MULTI_SEMI_SQL = f"""

@@ -17,18 +17,16 @@ PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, all rows and distinct rows (every column compared, NULL equal to NULL).
 
-    Rows are counted by a 64-bit hash first. A hash that occurs once is a distinct row;
-    whole rows are shuffled and compared only where a hash occurs more than once.
+    Rows are told apart by a digest of 128 bits over all columns, so one read and one
+    shuffle of short digests answer both counts, and no whole row is moved.
     """
     parts = []
     for name, df in tables.items():
-        hashed = df.select(F.xxhash64(*df.columns).alias("_hash"), F.struct("*").alias("_row"))
-        copies = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_copies"))
-        alike = hashed.join(copies.where("_copies > 1"), "_hash", "left_semi").select("_row").distinct()
-        once = copies.select(F.col("_copies").alias("rows"), F.when(F.col("_copies") == 1, 1).otherwise(0).alias("rows_once"))
-        both = once.unionByName(alike.select(F.lit(0).cast("bigint").alias("rows"), F.lit(1).alias("rows_once")))
-        total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in (("rows", "row_count"), ("rows_once", "distinct_rows"))]
-        parts.append(both.agg(*total).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))
+        nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])  # hashing skips NULLs
+        digests = df.select(*[F.xxhash64(F.lit(seed), *df.columns, nulls).alias(f"_digest_{seed}") for seed in (1, 2)])
+        copies = digests.groupBy(*digests.columns).agg(F.count(F.lit(1)).alias("copies"))
+        totals = [F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")]
+        parts.append(copies.agg(*totals).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -47,7 +47,7 @@ REQUIRED_COLUMNS = {
         "REPORTED_TS",
     ),
     t.UNITS: (
-        "CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
+        "CRASH_ID", "UNIT_NBR", "UNIT_DESC_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
         "VEH_HNR_FL", "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "CONTRIB_FACTR_1_ID",
         "CRASH_TS", "REPORTED_TS",
     ),

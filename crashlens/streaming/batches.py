@@ -15,8 +15,11 @@ from pyspark.sql import types as T
 from crashlens.sources.folders import COMMIT_MARKER, matching_parents
 
 
+BATCH = "_batch"  # names the folders; not a column of the rows
+
+
 def _prefix(batch_id: int) -> str:
-    return f"batch_{batch_id:010d}_"
+    return f"{BATCH}=b{batch_id:010d}_"
 
 
 def is_written(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -31,13 +34,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
     writer.parquet(f"{root.rstrip('/')}/{_prefix(batch_id)}{uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of all committed batches; none before the first."""
-    folders = matching_parents(spark, f"{root.rstrip('/')}/batch_*/{COMMIT_MARKER}")
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The rows of all committed batches, or of one, by a single reader; none before the first."""
+    prefix = f"{BATCH}=" if batch_id is None else _prefix(batch_id)
+    folders = matching_parents(spark, f"{root.rstrip('/')}/{prefix}*/{COMMIT_MARKER}")
     if not folders:
         return spark.createDataFrame([], schema)
-    # Each folder holds its own partition folders, so they are read one by one.
-    parts = [spark.read.schema(schema).parquet(folder) for folder in folders]
-    while len(parts) > 1:
-        parts = [a.unionByName(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) // 2 * 2 :]
-    return parts[0]
+    return spark.read.option("basePath", root).schema(schema).parquet(*folders).select(*schema.fieldNames())

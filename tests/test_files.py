@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import report
-from crashlens.sources import csv_files
+from crashlens.sources import csv_files, tables
 from crashlens.sources.tables import CrashTables
 from tests.helpers import bag, damages, persons, rows_of, units
 
@@ -93,3 +93,15 @@ def test_scan_without_header_or_inference_reads_text_columns(spark, scratch):
     assert plain.columns[0] == "_c0" and set(dict(plain.dtypes).values()) == {"string"}
     inferred = csv_files.scan_csv(spark, folder, header=False, infer_schema=True)
     assert dict(inferred.dtypes)["_c0"] in ("int", "bigint")
+
+
+def test_required_columns_are_all_that_queries_read(spark, data_root, monkeypatch):
+    """Every query still runs on extracts that hold the required columns only."""
+    from crashlens import jobs
+    from crashlens.__main__ import query_names
+
+    whole_rows = {"crash_csv_roundtrip", "crash_report_batch", "crash_store_refresh"}  # read what there is, at length
+    read = tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda s, d, table: read(s, d, table).select(*csv_files.REQUIRED_COLUMNS[table]))
+    for name in sorted(set(query_names()) - whole_rows):
+        getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).schema

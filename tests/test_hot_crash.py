@@ -84,6 +84,10 @@ def test_pair_output_of_a_pile_up_is_split_across_tasks(spark):
             rows = join(persons, units.where(F.col("CRASH_ID") == 1))
             assert len(rows.collect()) == (hot if join is relational.keep_keys_present else OTHER_CRASHES)
             assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+        charged = units.where(F.col("UNIT_NBR") < 5).selectExpr("CRASH_ID", "'speeding' AS CHARGE")
+        both = primitives.join_multi_semi(persons, charged, persons)  # any rows with a crash can be asked for
+        assert len(both.collect()) == hot
+        assert "skew=true" in both._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in saved.items():
             if value is None:
