@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import workspace
 from crashlens.plans import analyses as a
-from crashlens.plans import charge_history, charge_texts, clean_store, death_patterns, injury_risk
+from crashlens.plans import charge_history, charge_texts, clean_store, day_shifts, death_patterns, grouped_counts
 from crashlens.plans import estimates as e
-from crashlens.plans import licensing
+from crashlens.plans import injury_risk, injury_shares, licensing
 from crashlens.plans import primitives as p
+from crashlens.plans import public_release
 from crashlens.plans import quality as q
 from crashlens.plans import report, report_delays
 from crashlens.plans import unit_linked as u
@@ -362,3 +363,26 @@ def report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.fresh_dir(spark, "report_delays")
     report_delays.store_delay_summaries(_tables(spark, data_dir).units, path)
     return report_delays.delay_quantiles(spark, path)
+
+
+# --- summaries, levels and publication ----------------------------------------------
+
+def crash_counts_by_any_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return grouped_counts.crash_counts_by_any_grouping(t.units, t.persons)
+
+
+def makes_with_unusual_injury_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return injury_shares.makes_with_unusual_injury_share(t.persons, t.units)
+
+
+def crash_day_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_shifts.crash_day_shifts(_tables(spark, data_dir).units)
+
+
+def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release with its keys; what is published, without them, is written to the shared folder."""
+    release = workspace.stored(public_release.public_person_release(_tables(spark, data_dir).persons), "release")
+    public_release.publish(release, workspace.fresh_dir(spark, "public_release"))
+    return release

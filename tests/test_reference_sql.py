@@ -12,7 +12,7 @@ import os
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import charge_history
+from crashlens.plans import charge_history, grouped_counts
 from crashlens.plans import analyses as a
 from crashlens.plans import licensing
 from crashlens.plans import primitives as p
@@ -45,6 +45,9 @@ CASES = {
     "charges_with_unit_as_reported": (
         jobs.charges_with_unit_as_reported, charge_history.CHARGES_WITH_UNIT_AS_REPORTED_SQL,
     ),
+    "crash_counts_by_any_grouping": (
+        jobs.crash_counts_by_any_grouping, grouped_counts.CRASH_COUNTS_BY_ANY_GROUPING_SQL,
+    ),
     "late_report_share": (jobs.late_report_share, q.LATE_REPORT_SHARE_SQL),
     "restriction_driver_outcomes": (jobs.restriction_driver_outcomes, licensing.RESTRICTION_DRIVER_OUTCOMES_SQL),
     "endorsement_hit_and_run_units": (jobs.endorsement_hit_and_run_units, licensing.ENDORSEMENT_HIT_AND_RUN_UNITS_SQL),
