@@ -12,11 +12,16 @@ smallest short substring, by hash, is the same one (the anchor). Equal strings
 have equal anchors. Where an anchor occurs once, nothing repeats; where all its
 segments are equal, all of them repeat; only the few segments that agree in part
 have their suffixes ordered one by one.
+
+Strings count as equal if two hashes of 64 bits agree: that of the whole string and
+that of a part of it. Very long texts are hashed in pieces that overlap by one string,
+so memory does not grow with the length of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from crashlens.llm.shared import join_spans, text_slices, written
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-SUFFIXES_EACH = 1_000_000  # suffixes ordered in one task
+SUFFIXES_EACH = 1_000_000  # suffixes ordered at a time
 SLICE_BYTES = 1_000_000  # hashing needs about a hundred times the memory of a slice
 
 
@@ -103,6 +108,12 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), dtype=np.uint8), ends
 
 
+def _pieces(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The data of a slice; if it is one very long text, pieces in which each string of ``length`` bytes lies once."""
+    for at in range(0, len(data), SLICE_BYTES):
+        yield at, data[at : at + SLICE_BYTES + length - 1]
+
+
 def find_segments(texts: DataFrame, length: int) -> DataFrame:
     """``anchor``, ``segment``, ``id``, ``start`` and ``strings`` of every segment of ``texts`` (``id``, ``text``)."""
 
@@ -110,13 +121,15 @@ def find_segments(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for ids, slice_texts in text_slices(batch, SLICE_BYTES):
                 data, ends = _joined(slice_texts)
-                anchor, segment, first, sizes = segments(data, ends, length)
-                row = np.searchsorted(ends, first, side="right")
-                start = first - np.r_[0, ends][row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(segment), ids.take(pa.array(row)), pa.array(start), pa.array(sizes)],
-                    names=["anchor", "segment", "id", "start", "strings"],
-                )
+                for at, piece in _pieces(data, length):
+                    piece_ends = ends if len(piece) == len(data) else np.array([len(piece)])
+                    anchor, segment, first, sizes = segments(piece, piece_ends, length)
+                    row = np.searchsorted(ends, first + at, side="right")
+                    start = first + at - np.r_[0, ends][row]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchor), pa.array(segment), ids.take(pa.array(row)), pa.array(start), pa.array(sizes)],
+                        names=["anchor", "segment", "id", "start", "strings"],
+                    )
 
     return texts.mapInArrow(run, "anchor long, segment long, id long, start long, strings long")
 
@@ -124,11 +137,12 @@ def find_segments(texts: DataFrame, length: int) -> DataFrame:
 def mark_alike(candidates: DataFrame, length: int, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """(spans of segments that repeat as a whole, one segment of each kind that may repeat in part)."""
     place = F.struct("id", "start", "strings")
-    kinds = candidates.groupBy("segment").agg(
+    same = ["anchor", "segment"]
+    kinds = candidates.groupBy(*same).agg(
         F.min(place).alias("first"), F.count("*").alias("times"), F.first("mixed").alias("mixed")
     )
     kinds = written(kinds, "segments")
-    repeated = candidates.join(kinds.where("times > 1").select("segment", "first"), "segment")
+    repeated = candidates.join(kinds.where("times > 1").select(*same, "first"), same)
     if keep_first:
         repeated = repeated.where(place != F.col("first"))
     spans = repeated.select("id", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
@@ -155,57 +169,88 @@ def mark_partly_alike(texts: DataFrame, partial: DataFrame, length: int, keep_fi
                 own = batch.column(2).slice(done, len(ids))
                 done += len(ids)
                 first, sizes = (own.flatten().field(k).to_numpy() for k in (0, 1))
-                row = np.repeat(np.repeat(np.arange(len(ids)), own.value_lengths().to_numpy()), sizes)
-                start = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-                at = start + np.r_[0, ends][row]
-                hashes = RollingHash(data).of(at, at + length)
-                hashes, doc, start, new, matched = _neighbours(hashes, ids.to_numpy()[row], start, keep_first)
-                owner = (hashes % np.uint64(parts)).astype(np.int64)
-                rows = [(-1, b"", doc[matched].tobytes(), start[matched].tobytes())]
-                order = np.flatnonzero(new)
-                order = order[np.argsort(owner[order], kind="stable")]
-                cuts = np.searchsorted(owner[order], np.arange(parts + 1)) if parts < len(order) else None
-                groups = np.split(order, cuts[1:-1] if cuts is not None else np.flatnonzero(np.diff(owner[order])) + 1)
-                rows += [
-                    (int(owner[g[0]]), hashes[g].tobytes(), doc[g].tobytes(), start[g].tobytes()) for g in groups if len(g)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                    names=["owner", "hashes", "ids", "starts"],
-                )
+                row = np.repeat(np.arange(len(ids)), own.value_lengths().to_numpy())
+                begin = first + np.r_[0, ends][row]
+                for at, piece in _pieces(data, length):
+                    low, high = np.maximum(begin, at), np.minimum(begin + sizes, at + SLICE_BYTES)
+                    inside = np.maximum(high - low, 0)
+                    position = np.arange(inside.sum()) + np.repeat(low - np.cumsum(inside) + inside, inside)
+                    text = np.repeat(row, inside)
+                    rolling, here = RollingHash(piece), position - at
+                    found = Suffixes(
+                        rolling.of(here, here + length), rolling.of(here, here + length // 2),
+                        ids.to_numpy()[text], position - np.r_[0, ends][text],
+                    )
+                    found, new, matched = _neighbours(found, keep_first)
+                    rows = [(-1, b"", b"", found.doc[matched].tobytes(), found.start[matched].tobytes())]
+                    found = found.only(new)
+                    owner = (found.whole % np.uint64(parts)).astype(np.int64)
+                    order = np.argsort(owner, kind="stable")
+                    for group in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+                        if len(group):
+                            rows.append((int(owner[group[0]]), *(c.tobytes() for c in found.only(group))))
+                    columns = zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["owner", *Suffixes._fields])
 
     def order_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        current, held, size, limit = -1, [], 0, SUFFIXES_EACH
         for batch in batches:
-            for owner, hashes, ids, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, starts = np.frombuffer(ids, np.int64), np.frombuffer(starts, np.int64)
+            for owner, *columns in zip(*(c.to_pylist() for c in batch.columns)):
                 if owner < 0:  # matched within their slice
-                    yield _spans(ids, starts, length)
-                else:
-                    held.setdefault(owner, []).append((np.frombuffer(hashes, np.uint64), ids, starts))
-        for owner in list(held):
-            columns = (np.concatenate(c) for c in zip(*held.pop(owner)))
-            _, doc, start, _, matched = _neighbours(*columns, keep_first)
-            yield _spans(doc[matched], start[matched], length)
+                    yield _spans(*(np.frombuffer(c, np.int64) for c in columns[2:]), length)
+                    continue
+                if owner != current or size > limit:
+                    kept, spans = _settled(held, length, keep_first)
+                    yield spans
+                    # Of a passage in very many slices only the first suffix is held on to.
+                    held = [kept] if owner == current else []
+                    size = len(kept.doc) if owner == current else 0
+                    current, limit = owner, max(SUFFIXES_EACH, 2 * size)
+                held.append(Suffixes(*(np.frombuffer(c, t) for c, t in zip(columns, SUFFIX_TYPES))))
+                size += len(held[-1].doc)
+        yield _settled(held, length, keep_first)[1]
 
     dealt = join_spans(texts, wanted, "inner").mapInArrow(
-        order_slices, "owner long, hashes binary, ids binary, starts binary"
+        order_slices, "owner long, whole binary, half binary, doc binary, start binary"
     )
     # Rows matched in their slice need no owner; they are spread like the others.
-    spread = F.when(F.col("owner") < 0, F.xxhash64("ids")).otherwise(F.col("owner"))
-    return dealt.repartition(spread).mapInArrow(order_ranges, "id long, start long, end long")
+    spread = F.when(F.col("owner") < 0, F.xxhash64("doc")).otherwise(F.col("owner"))
+    in_order = dealt.repartition(spread).sortWithinPartitions("owner")
+    return in_order.mapInArrow(order_ranges, "id long, start long, end long")
+
+
+class Suffixes(NamedTuple):
+    """Suffixes by the hash of their first bytes, the hash of half of these, their text and where they start."""
+
+    whole: np.ndarray
+    half: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
 
+    def only(self, which: np.ndarray) -> Suffixes:
+        return Suffixes(*(column[which] for column in self))
 
-def _neighbours(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, keep_first: bool) -> tuple[np.ndarray, ...]:
+
+SUFFIX_TYPES = (np.uint64, np.uint64, np.int64, np.int64)
+
+
+def _neighbours(suffixes: Suffixes, keep_first: bool) -> tuple[Suffixes, np.ndarray, np.ndarray]:
     """Suffixes in order, which of them are the first of their kind, and which match a previous (or next) one."""
-    order = np.lexsort((start, doc, hashes))
-    hashes, doc, start = hashes[order], doc[order], start[order]
-    as_before = np.zeros(len(order), dtype=bool)
-    as_before[1:] = hashes[1:] == hashes[:-1]
+    suffixes = suffixes.only(np.lexsort((suffixes.start, suffixes.doc, suffixes.half, suffixes.whole)))
+    whole, half = suffixes.whole, suffixes.half
+    as_before = np.zeros(len(whole), dtype=bool)
+    as_before[1:] = (whole[1:] == whole[:-1]) & (half[1:] == half[:-1])
     matched = as_before.copy()
     if not keep_first:
         matched[:-1] |= as_before[1:]
-    return hashes, doc, start, ~as_before, matched
+    return suffixes, ~as_before, matched
+
+
+def _settled(held: list[Suffixes], length: int, keep_first: bool) -> tuple[Suffixes, pa.RecordBatch]:
+    """The first suffix of each kind, and the spans of those that match."""
+    columns = [np.concatenate(c) for c in zip(*held)] if held else [np.zeros(0, t) for t in SUFFIX_TYPES]
+    suffixes, new, matched = _neighbours(Suffixes(*columns), keep_first)
+    return suffixes.only(new), _spans(suffixes.doc[matched], suffixes.start[matched], length)
 
 
 def _spans(doc: np.ndarray, start: np.ndarray, length: int) -> pa.RecordBatch:
@@ -263,7 +308,8 @@ def repeated_spans(texts: DataFrame, length: int = 200, keep_first: bool = True)
         .where("times > 1")
         .select("anchor", (F.col("least") != F.col("most")).alias("mixed"))
     )
-    candidates = written(found.join(anchors, "anchor").drop("anchor"), "segments")
+    # Written before the join, so that Spark can split an anchor with very many segments over tasks.
+    candidates = written(found.join(written(anchors, "anchors"), "anchor"), "segments")
     whole, partial = mark_alike(candidates, length, keep_first)
     return merge_spans(whole.union(mark_partly_alike(texts, partial, length, keep_first)))
 

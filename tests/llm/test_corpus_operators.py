@@ -104,6 +104,27 @@ def test_repeated_passages_equal_brute_force(docs, empty, texts, keep_first):
     assert repeated_passages.remove_repeated(empty, length, keep_first).count() == 0
 
 
+def test_passages_are_found_anywhere_in_very_long_texts(spark):
+    chance = np.random.default_rng(3)
+    letters = lambda n: bytes(chance.integers(97, 123, n, dtype=np.uint8)).decode()
+    passage, other, parts = letters(700), letters(300), [letters(999_600), letters(1_500_000), letters(1_200), letters(90)]
+    # The passage lies across the end of a piece, the other one begins in the next piece.
+    texts = [parts[0] + passage + other + parts[1], parts[2] + other[:250] + parts[3], passage[100:], parts[3] + passage[:199]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: bytes(r.kept).decode() for r in repeated_passages.remove_repeated(docs, 200, keep_first=False).collect()}
+    assert left == {0: parts[0] + passage[:100] + other[250:] + parts[1], 1: parts[2] + parts[3], 2: "", 3: texts[3]}
+
+
+def test_first_suffix_of_each_kind_is_held_on_to():
+    suffixes = lambda *rows: repeated_passages.Suffixes(
+        *(np.array(c, t) for c, t in zip(zip(*rows), repeated_passages.SUFFIX_TYPES))
+    )
+    held = [suffixes((5, 1, 2, 0), (5, 1, 1, 7)), suffixes((5, 2, 0, 0), (4, 1, 9, 3))]  # one pair differs in the second hash
+    kept, spans = repeated_passages._settled(held, 10, keep_first=True)
+    assert sorted(zip(*(c.tolist() for c in kept))) == [(4, 1, 9, 3), (5, 1, 1, 7), (5, 2, 0, 0)]
+    assert spans.to_pylist() == [{"id": 2, "start": 0, "end": 10}]
+
+
 @pytest.mark.parametrize("shared", [None, 3])
 def test_passages_are_cut_only_from_the_text_they_repeat_in(spark, shared):
     passage, unique = "0123456789abcdefghijklmnop", "every letter of this text stands here once and for all"
