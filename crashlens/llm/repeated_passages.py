@@ -15,7 +15,7 @@ have their suffixes ordered one by one.
 
 Strings count as equal if two hashes of 64 bits agree: that of the whole string and
 that of a part of it. Very long texts are hashed in pieces that overlap by one string,
-so memory does not grow with the length of a text.
+so hashing needs no more memory for them; the text itself is still held whole by a task.
 """
 
 from __future__ import annotations
