@@ -6,8 +6,12 @@ the one in which both phrases of one word less have reached the threshold, for o
 full cycle, so phrases of different lengths are counted in the same scan.
 
 Which phrases have reached the threshold, and when, stands in a table of fixed size
-that several phrases may share a cell of. Sharing only lets more phrases be counted;
-the counts themselves are exact and kept by the phrases' own words.
+that several phrases may share a cell of. Sharing only lets more phrases be counted.
+
+While they are counted, phrases go by two numbers, a hash of all their words and one of
+their last word, 64 bits each. Most of them never reach the threshold, so only those that
+do get their words back: the two hashes also give the hash of the phrase without its last
+word. Two words of a language would have to share a 64-bit hash for a count to be wrong.
 
 Words are what stands between spaces and tabs, A-Z lower-cased. Phrases never cross
 punctuation, line ends or texts. Null texts and texts without words hold no phrases,
@@ -24,7 +28,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
@@ -45,7 +48,7 @@ TO_WORDS = bytes.maketrans(
 )
 GAP = re.compile(b"[ \t" + BREAKS + b"]")
 READ_BYTES = 4_000_000
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+TURN = 13  # bits by which a phrase's hash is rotated before a word is added
 
 
 def words_of(data: bytes) -> Iterator[list[bytes]]:
@@ -116,13 +119,14 @@ def numbered_chunks(docs: DataFrame, text_col: str, lang_col: str, shards: int)
 class Reached:
     """For every cell, the scan in which a phrase of it first reached the threshold."""
 
-    def __init__(self) -> None:
-        self.scans = np.full(1 << CELL_BITS, NEVER, dtype=np.int16)
+    def __init__(self, cell_bits: int) -> None:
+        self.scans = np.full(1 << cell_bits, NEVER, dtype=np.int16)
         self.known: list[str] = []
 
     def update(self, files: list[tuple[int, str]]) -> np.ndarray:
         if self.known != [name for _, name in files[: len(self.known)]]:
-            self.__init__()
+            self.scans[:] = NEVER
+            self.known = []
         for scan, name in files[len(self.known) :]:
             cells = pq.read_table(published_path(name), columns=["cell"]).column(0).to_numpy()
             self.scans[cells] = np.minimum(self.scans[cells], scan)
@@ -130,18 +134,24 @@ class Reached:
         return self.scans
 
 
-_reached: list[Reached] = []
+_reached: dict[int, Reached] = {}
 
 
-def reached_scans(files: list[tuple[int, str]]) -> np.ndarray:
+def reached_scans(files: list[tuple[int, str]], cell_bits: int) -> np.ndarray:
     """The cells of the published ``files``, kept in this Python process from scan to scan."""
-    if not _reached:
-        _reached.append(Reached())
-    return _reached[0].update(files)
+    if cell_bits not in _reached:
+        _reached[cell_bits] = Reached(cell_bits)
+    return _reached[cell_bits].update(files)
+
 
+def _with_word(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word at the end; ``_without_last`` undoes it."""
+    return (hashes << np.uint64(TURN) | hashes >> np.uint64(64 - TURN)) ^ words
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes * FACTOR) >> np.uint64(64 - CELL_BITS)).astype(np.int32)
+
+def _without_last() -> Column:
+    turned = F.col("phrase").bitwiseXOR(F.col("last"))
+    return F.shiftrightunsigned(turned, TURN).bitwiseOR(F.shiftleft(turned, 64 - TURN))
 
 
 def phrases_in_chunk(
@@ -151,51 +161,47 @@ def phrases_in_chunk(
 
     A phrase that starts in a scan is counted in that one and the ``shards`` - 1 next ones.
     """
-    seed = xxhash.xxh64_intdigest(lang.encode())
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)  # as Spark's xxhash64(lang, word)
     of_word = np.array([0, *(xxhash.xxh64_intdigest(w.as_buffer(), seed) for w in vocabulary)], dtype=np.uint64)
     single = of_word[numbers]
-    words = vocabulary.cast(pa.string())
+    first_bits = np.uint64(65 - len(reached).bit_length())  # a phrase's cell is the first bits of its hash
     hashes, inside = single, numbers > 0
     starts = np.zeros(len(numbers), dtype=np.int16)
     for size in range(1, longest + 1):
         if size > 1:
-            scans = reached[_cells(hashes)]
+            scans = reached[hashes >> first_bits]
             starts = np.maximum(scans[:-1], scans[1:]) + 1
-            hashes = hashes[:-1] * FACTOR + single[size - 1 :]
+            hashes = _with_word(hashes[:-1], single[size - 1 :])
             inside = inside[:-1] & (numbers[size - 1 :] > 0)
         at = np.flatnonzero(inside & (starts <= scan) & (scan < starts + shards))
         if not len(at):
             continue
-        names = numbers[at].astype(np.int64)
-        for shift in range(1, size):  # equal phrases get equal names
-            if shift > 1:
-                names = np.unique(names, return_inverse=True)[1]
-            names = names * len(of_word) + numbers[at + shift]
-        _, first, times = np.unique(names, return_index=True, return_counts=True)
-        first = at[first]
-        parts = [words.take(pa.array(numbers[first + shift] - 1)) for shift in range(size)]
+        at = at[np.argsort(hashes[at])]
+        phrases, last = hashes[at], single[at + size - 1]
+        other = (phrases[1:] != phrases[:-1]) | (last[1:] != last[:-1])
+        first = np.flatnonzero(np.concatenate([[True], other]))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([lang] * len(first), pa.string()),
-                pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                pa.array(starts[first].astype(np.int64) << 27 | size << 24 | _cells(hashes[first])),
-                pa.array(times.astype(np.int64)),
+                pa.array(phrases[first].view(np.int64)),
+                pa.array(last[first].view(np.int64)),
+                pa.array(starts[at[first]].astype(np.int32) << 3 | size),
+                pa.array(np.diff(first, append=len(at))),
             ],
-            names=["lang", "phrase", "place", "n"],
+            names=["phrase", "last", "stage", "n"],
         )
 
 
-# The place of a phrase is the scan it starts in, its words and its cell in one number, as very many rows carry it.
-START, SIZE, CELL = "shiftright(place, 27)", "CAST(shiftright(place, 24) & 7 AS INT)", "CAST(place & 16777215 AS INT)"
+# The stage of a phrase is the scan it starts in and its number of words, in one number.
+START, SIZE = "shiftright(stage, 3)", "stage & 7"
 
 
 def scan_shard(
-    chunks: DataFrame, scan: int, shards: int, longest: int, files: list[tuple[int, str]]
+    chunks: DataFrame, scan: int, shards: int, longest: int, files: list[tuple[int, str]], cell_bits: int
 ) -> DataFrame:
     """Counts of the phrases that are due in one scan, per chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = reached_scans(files)
+        reached = reached_scans(files, cell_bits)
         for batch in batches:
             for k in range(len(batch)):
                 lang, vocabulary, numbers = (column[k] for column in batch.columns)
@@ -203,33 +209,55 @@ def scan_shard(
                 yield from phrases_in_chunk(lang.as_py(), vocabulary.values, ids, scan, shards, longest, reached)
 
     due = chunks.where(F.col("shard") == scan % shards).select("lang", "vocabulary", "numbers")
-    return due.mapInArrow(run, "lang string, phrase string, place long, n long")
+    return due.mapInArrow(run, "phrase long, last long, stage int, n long")
 
 
-def frequent_phrases(chunks: DataFrame, least: int, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and exact count ``n`` of every phrase that occurs ``least`` times or more."""
+def frequent_phrases(
+    chunks: DataFrame, least: int, longest: int = LONGEST, shards: int = SHARDS, cell_bits: int = CELL_BITS
+) -> DataFrame:
+    """``phrase``, ``last``, ``size`` and exact count ``n`` of every phrase that occurs ``least`` times or more."""
     files: list[tuple[int, str]] = []
     finished: list[DataFrame] = []
     running = None
     last_reached = scan = 0
+    cell = F.shiftrightunsigned("phrase", 64 - cell_bits).cast("int").alias("cell")
     while scan < shards or scan - last_reached <= shards:
-        found = scan_shard(chunks, scan, shards, longest, files)
-        now = found.withColumn("before", F.lit(0).cast("long"))
+        found = scan_shard(chunks, scan, shards, longest, files, cell_bits)
+        now = found.withColumn("known", F.lit(False))
         if running is not None:
-            now = now.union(running.select(*found.columns, F.col("n").alias("before")))
-        totals = now.groupBy("lang", "phrase", "place").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+            now = now.union(running.select(*found.columns, F.col("n") >= least))
+        totals = now.groupBy("phrase", "last", "stage").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
         ended = F.expr(START) + shards - 1 <= scan
         totals = written(totals.where(~ended | (F.col("n") >= least)), "phrases")
-        finished.append(totals.where(ended).select("lang", "phrase", F.expr(SIZE).alias("size"), "n"))
+        finished.append(totals.where(ended).select("phrase", "last", F.expr(SIZE).alias("size"), "n"))
         running = totals.where(~ended)
-        fresh = totals.where((F.col("n") >= least) & (F.col("before") < least) & (F.expr(SIZE) < longest))
+        fresh = totals.where((F.col("n") >= least) & ~F.col("known") & (F.expr(SIZE) < longest))
         if not fresh.isEmpty():
-            files = files + [(scan, name) for name in publish_parts(fresh.select(F.expr(CELL).alias("cell")).distinct(), "reached")]
+            files = files + [(scan, name) for name in publish_parts(fresh.select(cell).distinct(), "reached")]
             last_reached = scan
         scan += 1
     return reduce(DataFrame.union, finished)
 
 
+def in_words(frequent: DataFrame, chunks: DataFrame, longest: int = LONGEST) -> DataFrame:
+    """``lang``, ``phrase`` as text, ``size`` and ``n`` of frequent phrases.
+
+    Words are looked up in the vocabularies; a longer phrase is one of a word less, which
+    is frequent too, and its last word.
+    """
+    vocabulary = chunks.select("lang", F.explode("vocabulary").alias("word"))
+    vocabulary = vocabulary.select(F.xxhash64("lang", "word").alias("phrase"), "lang", F.col("word").cast("string").alias("text"))
+    words = written(frequent.where("size = 1").join(vocabulary, "phrase").select("phrase", "lang", "text", "size", "n").distinct(), "words")
+    named = [words]
+    for size in range(2, longest + 1):
+        front = named[-1].select(F.col("phrase").alias("front"), "lang", F.col("text").alias("front_text"))
+        last = words.select(F.col("phrase").alias("last"), F.col("text").alias("last_text"))
+        longer = frequent.where(F.col("size") == size).withColumn("front", _without_last()).join(front, "front").join(last, "last")
+        text = F.concat_ws(" ", "front_text", "last_text").alias("text")
+        named.append(written(longer.select("phrase", "lang", text, "size", "n"), "named"))
+    return reduce(DataFrame.union, named).select("lang", F.col("text").alias("phrase"), "size", "n")
+
+
 def _part(first: Column | int, size: Column | int) -> Column:
     return F.array_join(F.slice("words", first, size), " ")
 
@@ -267,7 +295,12 @@ def outside_longer(scored: DataFrame) -> DataFrame:
 
 
 def collocations(
-    docs: DataFrame, least: int = 100, most: int = 2000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    least: int = 100,
+    most: int = 2000,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    cell_bits: int = CELL_BITS,
 ) -> DataFrame:
     """The ``most`` best-scoring phrases of two to five words of each language.
 
@@ -277,7 +310,7 @@ def collocations(
     """
     chunks = written(numbered_chunks(docs, text_col, lang_col, SHARDS), "chunks", by=["shard"])
     totals = chunks.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = written(frequent_phrases(chunks, least), "frequent")
+    frequent = in_words(written(frequent_phrases(chunks, least, cell_bits=cell_bits), "frequent"), chunks)
     scored = outside_longer(written(score(frequent, totals), "scored"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     ranked = scored.withColumn("rank", order).where(F.col("rank") <= most)

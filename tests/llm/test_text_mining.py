@@ -100,9 +100,8 @@ def test_collocations_equal_brute_force(spark, monkeypatch, chunk_words, cell_bi
         if seen[lang] <= most:
             ranked.append((lang, seen[lang], phrase.decode(), -a, l, r, words_of[lang], -score))
     monkeypatch.setattr(collocations, "CHUNK_WORDS", chunk_words)
-    monkeypatch.setattr(collocations, "CELL_BITS", cell_bits)
     docs = spark.createDataFrame(rows, "text string, lang string, n long").repartition(3)
-    found = collocations.collocations(docs, least, most)
+    found = collocations.collocations(docs, least, most, cell_bits=cell_bits)
     assert sorted(map(tuple, found.collect())) == ranked
     assert collocations.collocations(docs.limit(0)).count() == 0
 
