@@ -245,9 +245,9 @@ def in_words(frequent: DataFrame, chunks: DataFrame, longest: int = LONGEST) ->
     Words are looked up in the vocabularies; a longer phrase is one of a word less, which
     is frequent too, and its last word.
     """
-    vocabulary = chunks.select("lang", F.explode("vocabulary").alias("word"))
-    vocabulary = vocabulary.select(F.xxhash64("lang", "word").alias("phrase"), "lang", F.col("word").cast("string").alias("text"))
-    words = written(frequent.where("size = 1").join(vocabulary, "phrase").select("phrase", "lang", "text", "size", "n").distinct(), "words")
+    vocabulary = chunks.select("lang", F.explode("vocabulary").alias("word")).distinct()
+    texts = vocabulary.select(F.xxhash64("lang", "word").alias("phrase"), "lang", F.col("word").cast("string").alias("text"))
+    words = written(frequent.where("size = 1").join(texts, "phrase").select("phrase", "lang", "text", "size", "n"), "words")
     named = [words]
     for size in range(2, longest + 1):
         front = named[-1].select(F.col("phrase").alias("front"), "lang", F.col("text").alias("front_text"))
