@@ -28,18 +28,29 @@ def _groupings(traits: Column) -> Column:
     return F.array(*choices)
 
 
-def _groups_per_key(units: DataFrame, key: list[str]) -> DataFrame:
-    """Every (key, group) once.
+def _spread(traits: DataFrame) -> DataFrame:
+    """Every row once for each of its 16 groups, in place of its ``traits``."""
+    kept = [c for c in traits.columns if c != "traits"]
+    return traits.select(*kept, F.explode(_groupings(F.col("traits"))).alias("group")).select(*kept, "group.*")
 
-    The traits of a key are gathered first: a few codebook labels however often its rows
-    repeat. Spreading them over the groups and removing repeats then needs no further shuffle.
-    """
+
+def _traits_per_key(units: DataFrame, key: list[str]) -> DataFrame:
+    """The different traits of every key: a few codebook labels however often its rows repeat."""
     traits = F.struct(F.year(utc_day("CRASH_TS")).alias(TRAITS[0]), *TRAITS[1:])
-    gathered = units.groupBy(*key).agg(F.collect_set(traits).alias("seen"))
-    spread = gathered.select(*key, F.explode("seen").alias("traits")).select(
-        *key, F.explode(_groupings(F.col("traits"))).alias("group")
-    )
-    return spread.select(*key, "group.*").groupBy(*key, *GROUP).agg(F.lit(1).cast("bigint").alias("once"))
+    return units.groupBy(*key).agg(F.collect_set(traits).alias("seen"))
+
+
+def _keys_per_group(gathered: DataFrame, key: list[str]) -> DataFrame:
+    """``keys`` and the ``fatal`` ones of every group, in up to two rows a group.
+
+    Most keys have one combination of traits. They are counted by it before it is spread
+    over its groups; only keys with several can meet a group twice.
+    """
+    counts = [F.count(F.lit(1)).alias("keys"), F.sum("fatal").alias("fatal")]
+    single = gathered.where(F.size("seen") == 1).groupBy(F.col("seen")[0].alias("traits")).agg(*counts)
+    several = gathered.where(F.size("seen") > 1).select(*key, "fatal", F.explode("seen").alias("traits"))
+    once = _spread(several).groupBy(*key, *GROUP).agg(F.max("fatal").alias("fatal"))
+    return _spread(single).unionByName(once.groupBy(*GROUP).agg(*counts))
 
 
 def crash_counts_by_any_grouping(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -48,14 +59,14 @@ def crash_counts_by_any_grouping(units: DataFrame, persons: DataFrame) -> DataFr
     ``grouped_by`` names the chosen traits, which tells a missing label from a trait not
     chosen. A crash or unit with several values counts once under each.
     """
-    killed = persons.where(F.col("PRSN_INJRY_SEV_ID") == "KILLED").select("CRASH_ID").distinct()
-    crashes = _groups_per_key(units, ["CRASH_ID"]).join(killed.withColumn("killed", F.lit(1)), "CRASH_ID", "left")
     none = F.lit(0).cast("bigint")
-    of_crashes = crashes.groupBy(*GROUP).agg(F.sum("once").alias("crashes"), F.count("killed").alias("fatal_crashes"))
-    of_units = _groups_per_key(units, list(UNIT_KEY)).groupBy(*GROUP).agg(F.sum("once").alias("units"))
-    both = of_crashes.withColumn("units", none).unionByName(
-        of_units.withColumns({"crashes": none, "fatal_crashes": none})
-    )
+    killed = persons.where(F.col("PRSN_INJRY_SEV_ID") == "KILLED").select("CRASH_ID").distinct()
+    crashes = _traits_per_key(units, ["CRASH_ID"]).join(killed.withColumn("killed", F.lit(1)), "CRASH_ID", "left")
+    crashes = crashes.select("CRASH_ID", "seen", F.coalesce("killed", none).alias("fatal"))
+    of_crashes = _keys_per_group(crashes, ["CRASH_ID"]).withColumnsRenamed({"keys": "crashes", "fatal": "fatal_crashes"})
+    each = _traits_per_key(units, list(UNIT_KEY)).withColumn("fatal", none)
+    of_units = _keys_per_group(each, list(UNIT_KEY)).withColumnsRenamed({"keys": "units", "fatal": "fatal_crashes"})
+    both = of_crashes.withColumn("units", none).unionByName(of_units.withColumn("crashes", none))
     return both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("crashes", "fatal_crashes", "units")])
 
 
