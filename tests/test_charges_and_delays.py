@@ -51,6 +51,24 @@ def test_charge_groups_equal_comparing_all_pairs(spark):
     assert charge_texts.charge_text_groups(charges.limit(0)).count() == 0
 
 
+def test_few_pairs_of_narratives_with_common_words_are_compared(spark):
+    chance = random.Random(4)
+    words = ["UNITONE", "STRUCK", "SOUTHBOUND", "NEAR", "THEREAROF", "WETROADWAY", "ATAHIGHRATEOFSPEED", "REFUSED", "THEN", "SHOULDER", "LANE", "ONSCENE"]
+    told = ["".join(chance.choices(words, k=chance.randint(20, 40))) for _ in range(300)]
+    alike = set()
+    for text in told[:60]:
+        edits, start = len(text) * 15 // 100, chance.randrange(len(text) // 2)
+        spread = list(text)
+        for at in chance.sample(range(len(text)), edits):
+            spread[at] = "Ä"
+        for other in ("".join(spread), text[:start] + text[start + edits :], text[edits:], text[:-edits]):
+            if edits * 100 <= 15 * len(text) and other != text:
+                alike.add((min(text, other), max(text, other)))
+    forms = spark.createDataFrame([(t, len(t)) for t in sorted({*told, *(t for pair in alike for t in pair)})], "form string, size int")
+    near = {(min(r), max(r)) for r in map(tuple, charge_texts.near_pairs_of_long_forms(forms).collect()) if r[0] != r[1]}
+    assert alike <= near and len(near) < 0.02 * forms.count() ** 2 / 2
+
+
 def test_charges_keep_the_unit_record_of_their_time(spark):
     at = lambda n: h.T0 + dt.timedelta(hours=n)
     units = h.units(
