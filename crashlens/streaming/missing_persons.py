@@ -6,8 +6,8 @@ deadline its case is settled: each batch reports the units whose deadline lies
 between where the streams stood before and where they stand now. Every unit is
 reported at most once, at any batch size and whichever stream runs ahead.
 
-The first reports are stored by the day of the unit's first report, so a batch reads
-only the days that are due. One small state row per unit is kept for good, because
+The first reports are stored by the 30-day period of the unit's first report, so a batch
+reads only the periods that are due, each from few files. One small state row per unit is kept for good, because
 corrections of old units may arrive at any time.
 """
 
@@ -23,14 +23,15 @@ from crashlens.streaming.batches import is_written, read_batches, write_batch
 
 KEY = [T.StructField(key, T.LongType()) for key in UNIT_KEY]
 TIMES = ("first_report_ts", "first_person_ts", "last_unit_ts", "last_person_ts")
-DAY = "first_report_day"
-SEEN = T.StructType([*KEY, *[T.StructField(name, T.TimestampType()) for name in TIMES], T.StructField(DAY, T.IntegerType())])
+PERIOD = "first_report_period"
+PERIOD_MICROS = 30 * 86_400_000_000
+SEEN = T.StructType([*KEY, *[T.StructField(name, T.TimestampType()) for name in TIMES], T.StructField(PERIOD, T.IntegerType())])
 STANDS = T.StructType([T.StructField(name, T.LongType()) for name in ("batch", "unit_micros", "person_micros")])
 REPORTS = T.StructType([*KEY, T.StructField("first_report_ts", T.TimestampType()), T.StructField("deadline_ts", T.TimestampType())])
 
 
-def _day(time: Column) -> Column:
-    return F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_micros(time) / PERIOD_MICROS).cast("int")
 
 
 def _both_passed(stands: DataFrame) -> int | None:
@@ -41,10 +42,10 @@ def _both_passed(stands: DataFrame) -> int | None:
 
 def _due(seen: DataFrame, before: int | None, now: int, days: int) -> DataFrame:
     """The units whose deadline lies from ``before`` to just before ``now``, without a person by then."""
-    day, wait = 86_400_000_000, days * 86_400_000_000
-    rows = seen.where(F.col(DAY) <= (now - wait) // day)
+    wait = days * 86_400_000_000
+    rows = seen.where(F.col(PERIOD) <= (now - wait) // PERIOD_MICROS)
     if before is not None:
-        rows = rows.where(F.col(DAY) >= (before - wait) // day)
+        rows = rows.where(F.col(PERIOD) >= (before - wait) // PERIOD_MICROS)
     first = rows.groupBy(*UNIT_KEY).agg(F.min("first_report_ts").alias("first_report_ts"), F.min("first_person_ts").alias("person"))
     first = first.withColumn("deadline_ts", F.timestamp_micros(F.unix_micros("first_report_ts") + wait))
     deadline = F.unix_micros("deadline_ts")
@@ -85,7 +86,9 @@ def start_missing_person_reports(
         if is_written(session, f"{out_dir}/reports", batch_id):
             return
         if not is_written(session, f"{out_dir}/seen", batch_id):
-            write_batch(changed.withColumn(DAY, _day(F.col("first_report_ts"))), f"{out_dir}/seen", batch_id, partition_by=DAY)
+            # Brought together by period first: otherwise every task would write a file for every period.
+            rows = changed.withColumn(PERIOD, _period(F.col("first_report_ts"))).repartition(PERIOD)
+            write_batch(rows, f"{out_dir}/seen", batch_id, partition_by=PERIOD)
         if not is_written(session, f"{out_dir}/stands", batch_id):
             latest = [F.max(F.unix_micros(c)).alias(n) for c, n in (("last_unit_ts", "unit_micros"), ("last_person_ts", "person_micros"))]
             stand = read_batches(session, f"{out_dir}/seen", SEEN, batch_id).agg(*latest)

@@ -134,6 +134,17 @@ def test_units_without_persons_are_reported_once(spark, scratch):
     assert seen == [[], [1], [1, 3]]
 
 
+def test_first_reports_of_a_period_are_in_one_file_a_batch(spark, scratch):
+    days = [dt.timedelta(days=n % 20) for n in range(200)]
+    h.units(spark, *[dict(CRASH_ID=n, REPORTED_TS=h.T0 + day) for n, day in enumerate(days)]).coalesce(1).write.parquet(f"{scratch}/units/d0")
+    h.persons(spark, dict(CRASH_ID=1)).coalesce(1).write.parquet(f"{scratch}/persons/d0")
+    missing_persons.start_missing_person_reports(
+        spark, f"{scratch}/units/*", f"{scratch}/persons/*", f"{scratch}/out", f"{scratch}/checkpoint", h.units(spark).schema, h.persons(spark).schema
+    ).awaitTermination()
+    seen = spark.read.parquet(f"{scratch}/out/seen")
+    assert seen.count() == 200 and len(seen.inputFiles()) <= 2
+
+
 def test_rows_that_differ_only_in_where_a_null_stands_are_distinct(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None), ("", None)], "x string, y string")
     assert h.rows_of(quality.duplicate_row_report({"t": rows})) == [("t", 5, 4)]
