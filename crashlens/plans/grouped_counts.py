@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans.record_store import UNIT_KEY
 
+FEW = 64  # combinations of one key that are compared with each other where they are
 TRAITS = ("crash_year", "VEH_LIC_STATE_ID", "VEH_BODY_STYL_ID", "VEH_MAKE_ID")
 GROUP = ("grouped_by", *TRAITS)
 
@@ -18,20 +19,40 @@ def utc_day(ts: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
-def _groupings(traits: Column) -> Column:
-    """For one combination of traits, the group it belongs to under each of the 16 choices."""
-    choices = []
-    for chosen in product((False, True), repeat=len(TRAITS)):
+CHOICES = 1 << len(TRAITS)  # a choice of traits is a number, with one bit for each of them
+EVERY_CHOICE = (1 << CHOICES) - 1  # a set of choices is a number, too
+
+
+def _groupings(traits: Column, choices: Column | None = None) -> Column:
+    """For one combination of traits, the group it belongs to under each of the 16 choices, or those of a set."""
+    groups = []
+    for number, chosen in enumerate(product((False, True), repeat=len(TRAITS))):
         names = [name for name, take in zip(TRAITS, chosen) if take]
         values = [F.when(F.lit(take), traits[name]).alias(name) for name, take in zip(TRAITS, chosen)]
-        choices.append(F.struct(F.lit(", ".join(names)).alias("grouped_by"), *values))
-    return F.array(*choices)
+        group = F.struct(F.lit(", ".join(names)).alias("grouped_by"), *values)
+        groups.append(group if choices is None else F.when(choices.bitwiseAND(1 << number) != 0, group))
+    return F.array(*groups) if choices is None else F.array_compact(F.array(*groups))
+
+
+def _spread(traits: DataFrame, choices: Column | None = None) -> DataFrame:
+    """Every row once for each of its groups, in place of its ``traits``."""
+    kept = [c for c in traits.columns if c not in ("traits", "choices")]
+    return traits.select(*kept, F.explode(_groupings(F.col("traits"), choices)).alias("group")).select(*kept, "group.*")
+
+
+def _first_met(seen: Column) -> Column:
+    """Every combination of a key, with the ``choices`` under which no earlier one is in the same group."""
+    # Combinations with some traits in common share a group under every choice of only these.
+    shared = F.array(*[F.lit(sum(1 << choice for choice in range(CHOICES) if choice & same == choice)) for same in range(CHOICES)])
+
+    def choices(traits: Column, at: Column) -> Column:
+        def met(so_far: Column, earlier: Column) -> Column:
+            bits = [F.when(earlier[t].eqNullSafe(traits[t]), CHOICES >> n + 1).otherwise(0) for n, t in enumerate(TRAITS)]
+            return so_far.bitwiseOR(F.get(shared, sum(bits[1:], bits[0])))
 
+        return F.lit(EVERY_CHOICE).bitwiseXOR(F.aggregate(F.slice(seen, F.lit(1), at), F.lit(0), met))
 
-def _spread(traits: DataFrame) -> DataFrame:
-    """Every row once for each of its 16 groups, in place of its ``traits``."""
-    kept = [c for c in traits.columns if c != "traits"]
-    return traits.select(*kept, F.explode(_groupings(F.col("traits"))).alias("group")).select(*kept, "group.*")
+    return F.transform(seen, lambda traits, at: F.struct(traits.alias("traits"), choices(traits, at).alias("choices")))
 
 
 def _traits_per_key(units: DataFrame, key: list[str]) -> DataFrame:
@@ -41,16 +62,17 @@ def _traits_per_key(units: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _keys_per_group(gathered: DataFrame, key: list[str]) -> DataFrame:
-    """``keys`` and the ``fatal`` ones of every group, in up to two rows a group.
+    """``keys`` and the ``fatal`` ones of every group, in several rows a group.
 
-    Most keys have one combination of traits. They are counted by it before it is spread
-    over its groups; only keys with several can meet a group twice.
+    A key counts once in a group, so each of its combinations is counted only for the
+    groups that no other one brings it to. Only these counts are spread over the groups.
+    Keys with very many combinations meet their groups in a shuffle instead.
     """
     counts = [F.count(F.lit(1)).alias("keys"), F.sum("fatal").alias("fatal")]
-    single = gathered.where(F.size("seen") == 1).groupBy(F.col("seen")[0].alias("traits")).agg(*counts)
-    several = gathered.where(F.size("seen") > 1).select(*key, "fatal", F.explode("seen").alias("traits"))
-    once = _spread(several).groupBy(*key, *GROUP).agg(F.max("fatal").alias("fatal"))
-    return _spread(single).unionByName(once.groupBy(*GROUP).agg(*counts))
+    few = gathered.where(F.size("seen") <= FEW).select("fatal", F.inline(_first_met(F.col("seen"))))
+    many = gathered.where(F.size("seen") > FEW).select(*key, "fatal", F.explode("seen").alias("traits"))
+    once = _spread(many).groupBy(*key, *GROUP).agg(F.max("fatal").alias("fatal"))
+    return _spread(few.groupBy("traits", "choices").agg(*counts), F.col("choices")).unionByName(once.groupBy(*GROUP).agg(*counts))
 
 
 def crash_counts_by_any_grouping(units: DataFrame, persons: DataFrame) -> DataFrame:

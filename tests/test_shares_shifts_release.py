@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import day_shifts, grouped_counts, injury_shares, public_release
@@ -157,3 +158,30 @@ def test_release_stays_useful_and_is_published_without_keys(spark, data_root, sc
     public_release.publish(release, scratch)
     published = spark.read.parquet(scratch)
     assert published.columns == ["PRSN_INJRY_SEV_ID", *public_release.BLURRED] and published.count() == len(rows)
+
+
+def test_keys_with_several_labels_count_once_in_every_group(spark):
+    makes = [f"M{n}" for n in range(grouped_counts.FEW + 9)]
+    rows = [dict(CRASH_ID=1, UNIT_NBR=n, VEH_MAKE_ID=make) for n, make in enumerate(makes)]
+    rows += [dict(CRASH_ID=2, UNIT_NBR=n, VEH_MAKE_ID=make, VEH_LIC_STATE_ID=state) for n, make, state in
+             [(1, "KIA", "S1"), (1, "KIA", None), (2, "BMW", None), (3, None, "S1"), (3, None, "S1")]]
+    units = h.units(spark, *rows)
+    found = grouped_counts.crash_counts_by_any_grouping(units, h.persons(spark, dict(CRASH_ID=2, PRSN_INJRY_SEV_ID="KILLED")))
+    expected = {}
+    for row in units.collect():
+        traits = (row.CRASH_TS.year, row.VEH_LIC_STATE_ID, row.VEH_BODY_STYL_ID, row.VEH_MAKE_ID)
+        for choice in range(16):
+            chosen = [bool(choice >> n & 1) for n in range(4)]
+            names = ", ".join(name for name, take in zip(grouped_counts.TRAITS, chosen) if take)
+            group = (names, *[value if take else None for value, take in zip(traits, chosen)])
+            expected.setdefault(group, set()).add((row.CRASH_ID, row.UNIT_NBR))
+    counts = [(*g, len({c for c, _ in keys}), int(any(c == 2 for c, _ in keys)), len(keys)) for g, keys in expected.items()]
+    assert h.bag(found.collect()) == h.bag(counts)
+
+
+def test_a_second_label_counts_only_where_it_leads_to_another_group(spark):
+    units = h.units(spark, dict(UNIT_NBR=1, VEH_MAKE_ID="KIA"), dict(UNIT_NBR=2, VEH_MAKE_ID="BMW"))
+    gathered = grouped_counts._traits_per_key(units, ["CRASH_ID"])
+    met = gathered.select(F.inline(grouped_counts._first_met(F.col("seen")))).collect()
+    with_make = sum(1 << choice for choice in range(grouped_counts.CHOICES) if choice & 1)
+    assert sorted(row.choices for row in met) == sorted([grouped_counts.EVERY_CHOICE, with_make])
