@@ -12,8 +12,8 @@ offset.
 Text may hold line breaks (charge narratives), so files are read in
 multi-line mode by default: a quoted value may then span lines. Spark cannot
 split a single file in that mode, so parallelism comes from the number of
-files; pass ``multi_line=False`` for extracts known to have no line breaks
-to let Spark split very large files.
+files, and tables are written in files of limited length; pass ``multi_line=False``
+for extracts known to have no line breaks to let Spark split very large files.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
+ROWS_PER_FILE = 500_000  # one task reads a whole file
+
 # Columns each extract must carry for the analyses to run.
 REQUIRED_COLUMNS = {
     t.PERSONS: (
@@ -164,7 +166,8 @@ def _mode(replace: bool) -> str:
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
     """Write a header CSV folder; with ``replace`` a second write replaces the first."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(_mode(replace)).options(**CSV_OPTIONS).csv(path)
+    most = 0 if single_file else ROWS_PER_FILE  # 0: no limit
+    out.write.mode(_mode(replace)).options(**CSV_OPTIONS).option("maxRecordsPerFile", most).csv(path)
 
 
 def write_count_line(count_df: DataFrame, path: str, count_col: str = "count", replace: bool = False) -> None:
