@@ -105,3 +105,13 @@ def test_required_columns_are_all_that_queries_read(spark, data_root, monkeypatc
     monkeypatch.setattr(tables, "read_table", lambda s, d, table: read(s, d, table).select(*csv_files.REQUIRED_COLUMNS[table]))
     for name in sorted(set(query_names()) - whole_rows):
         getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).schema
+
+
+def test_csv_tables_are_written_in_files_of_limited_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    rows = spark.range(25).coalesce(1)
+    csv_files.write_csv_table(rows, f"{scratch}/many")
+    csv_files.write_csv_table(rows, f"{scratch}/one", single_file=True)
+    many, one = (spark.read.csv(f"{scratch}/{name}", header=True) for name in ("many", "one"))
+    assert len(many.inputFiles()) == 3 and len(one.inputFiles()) == 1
+    assert sorted(int(r.id) for r in many.collect()) == sorted(int(r.id) for r in one.collect()) == list(range(25))
