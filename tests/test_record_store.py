@@ -57,6 +57,18 @@ def test_only_touched_months_are_rewritten(spark, scratch):
     assert sorted(table.months()) == ["m2022-01", "m2022-05"]
 
 
+def test_new_crashes_are_added_to_a_month_without_rewriting_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(record_store, "FOLDERS_PER_MONTH", 3)
+    table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
+    held = []
+    for crash in range(1, 5):
+        table.merge(units(spark, dict(CRASH_ID=crash, CRASH_TS=T0, REPORTED_TS=T0)))
+        held += table.months().values()
+    assert [len(folders) for folders in held] == [1, 2, 3, 1]
+    assert set(held[0]) < set(held[1]) < set(held[2])
+    assert bag(rows_of(table.read().select("CRASH_ID"))) == bag([(1,), (2,), (3,), (4,)])
+
+
 def test_a_merge_stopped_before_its_manifest_changes_nothing(spark, scratch, monkeypatch):
     table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
     table.merge(units(spark, dict(VEH_MAKE_ID="FORD", REPORTED_TS=T0)))
