@@ -29,6 +29,7 @@ UNIT_FEATURES = (
 )
 VECTOR_SIZE = 1 << 12
 CERTAIN = 1e-6  # probabilities stay this far from 0 and 1
+PEOPLE_PER_TASK = 500_000  # learning holds their vectors, which take far more room than their files
 
 
 def _people(persons: DataFrame, units: DataFrame, new_from: dt.datetime) -> DataFrame:
@@ -46,6 +47,12 @@ def _people(persons: DataFrame, units: DataFrame, new_from: dt.datetime) -> Data
     )
 
 
+def _in_tasks(people: DataFrame, n: int) -> DataFrame:
+    """``people``, ``n`` of them, dealt out again if too many would be read by one task."""
+    tasks = -(-n // PEOPLE_PER_TASK)
+    return people.repartition(tasks) if people.rdd.getNumPartitions() < tasks else people
+
+
 def injury_risk_scores(persons: DataFrame, units: DataFrame, new_from: dt.datetime = NEW_FROM) -> DataFrame:
     """``injury_probability`` of every person in a crash with a row from ``new_from`` on.
 
@@ -62,7 +69,7 @@ def injury_risk_scores(persons: DataFrame, units: DataFrame, new_from: dt.dateti
         inputCols=[*PERSON_FEATURES, *UNIT_FEATURES], outputCol="features", numFeatures=VECTOR_SIZE
     )
     learned = LogisticRegression(maxIter=30, regParam=0.001, labelCol="label").fit(
-        hasher.transform(past).select("features", F.col("injured").cast("double").alias("label"))
+        hasher.transform(_in_tasks(past, known.n)).select("features", F.col("injured").cast("double").alias("label"))
     )
     likely = vector_to_array("probability")[1]
     return learned.transform(hasher.transform(present)).select(

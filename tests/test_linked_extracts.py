@@ -95,3 +95,11 @@ def test_alerts_are_the_same_whichever_stream_runs_ahead(spark, scratch, units_f
             fled.schema, dead.schema, files_per_batch=1,
         ).awaitTermination()
     assert bag(rows_of(hit_and_run_alerts.current_alerts(spark, f"{scratch}/alerts"))) == bag([(1, T1, NEW, NEW)])
+
+
+def test_learning_deals_people_out_when_a_task_would_hold_too_many(spark, monkeypatch):
+    monkeypatch.setattr(injury_risk, "PEOPLE_PER_TASK", 10)
+    people = spark.range(0, 25, 1, 1)
+    dealt = injury_risk._in_tasks(people, 25)
+    assert dealt.rdd.getNumPartitions() == 3 and dealt.distinct().count() == 25
+    assert injury_risk._in_tasks(people, 10) is people
