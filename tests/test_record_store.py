@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from crashlens.plans import record_store
-from tests.helpers import T0, bag, rows_of, units
+from tests.helpers import T0, bag, persons, rows_of, units
 
 LATER = dt.datetime(2022, 6, 1, 0, 0, 0, 1)
 
@@ -69,6 +69,17 @@ def test_new_crashes_are_added_to_a_month_without_rewriting_it(spark, scratch, m
     assert bag(rows_of(table.read().select("CRASH_ID"))) == bag([(1,), (2,), (3,), (4,)])
 
 
+def test_a_corrected_person_leaves_the_folders_of_other_months(spark, scratch):
+    may = dt.datetime(2022, 5, 3)
+    table = record_store.CurrentStateTable(spark, scratch, record_store.PERSON_KEY)
+    table.merge(persons(spark, dict(PRSN_NBR=1, CRASH_TS=T0, REPORTED_TS=T0), dict(CRASH_ID=2, PRSN_NBR=1, CRASH_TS=may, REPORTED_TS=may)))
+    before = table.months()["m2022-05"]
+    again = dict(PRSN_NBR=1, CRASH_TS=T0, REPORTED_TS=LATER, PRSN_AGE=44)
+    table.merge(persons(spark, again, dict(CRASH_ID=3, PRSN_NBR=1, CRASH_TS=may, REPORTED_TS=LATER)))
+    assert set(before) < set(table.months()["m2022-05"])
+    assert table.read().count() == 3 and table.read().where("PRSN_AGE = 44").count() == 1
+
+
 def test_a_merge_stopped_before_its_manifest_changes_nothing(spark, scratch, monkeypatch):
     table = record_store.CurrentStateTable(spark, scratch, record_store.UNIT_KEY)
     table.merge(units(spark, dict(VEH_MAKE_ID="FORD", REPORTED_TS=T0)))
