@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.streaming.batches import is_written, read_batches, write_batch
 
 PERIOD = "reported_period"
+STORED = "_stored"
 PERIOD_MICROS = 30 * 86_400_000_000
 
 
@@ -30,6 +31,16 @@ def _stored(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(PERIOD, T.LongType())])
 
 
+def new_rows(batch: DataFrame, there: DataFrame) -> DataFrame:
+    """The different rows of ``batch`` that ``there`` lacks; NULL equals NULL.
+
+    One grouping drops repeats within the batch and rows already there, so rows are
+    shuffled once.
+    """
+    rows = batch.withColumn(STORED, F.lit(False)).unionByName(there.withColumn(STORED, F.lit(True)))
+    return rows.groupBy(*batch.columns).agg(F.max(STORED).alias(STORED)).where(~F.col(STORED)).drop(STORED)
+
+
 def start_unit_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -51,7 +62,7 @@ def start_unit_ingest(
             return
         periods = [row[PERIOD] for row in batch.select(PERIOD).distinct().collect()]  # those of one batch
         there = read_batches(session, target_dir, _stored(schema)).where(F.col(PERIOD).isin(periods))
-        write_batch(batch.select(*there.columns).subtract(there), target_dir, batch_id, partition_by=PERIOD)
+        write_batch(new_rows(batch.select(*there.columns), there), target_dir, batch_id, partition_by=PERIOD)
 
     return (
         rows.writeStream.foreachBatch(append)

@@ -85,3 +85,12 @@ def test_ingest_keeps_every_row_of_an_unordered_delivery(spark, scratch):
     # A lost checkpoint replays batches that are committed: nothing is added.
     unit_ingest.ingest_available(spark, f"{landing}/*", target, f"{scratch}/second", rows.schema, files_per_batch=1)
     assert unit_ingest.read_units(spark, target, rows.schema).count() == 100
+
+
+def test_rows_are_shuffled_once_to_find_the_new_ones(spark):
+    there = units(spark, dict(UNIT_NBR=1), dict(UNIT_NBR=2, VEH_MAKE_ID=None))
+    batch = units(spark, dict(UNIT_NBR=2, VEH_MAKE_ID=None), dict(UNIT_NBR=3), dict(UNIT_NBR=3), dict(UNIT_NBR=2))
+    new = unit_ingest.new_rows(batch, there)
+    assert bag(rows_of(new)) == bag(rows_of(units(spark, dict(UNIT_NBR=3), dict(UNIT_NBR=2))))
+    plan = unit_ingest.new_rows(batch, there)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
