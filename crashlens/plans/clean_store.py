@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,22 @@ LINKS = (
     (t.ENDORSEMENTS, None, t.UNITS, UNIT_KEY),
 )
 LINKED = "has_parent"
+LONE = "lacks_parent"
 COUNTS = "row_counts"
 
 
+def with_links(rows: DataFrame, extract: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
+    """``rows``, taken from ``extract``, with a column ``LINKED``: whether their parent is among ``parents``.
+
+    Only keys are compared with the parents'. Few of them lack one, so Spark can
+    broadcast these, and whole rows are not shuffled again.
+    """
+    lone = extract.select(*key).dropna().distinct().join(parents.select(*key), key, "left_anti")
+    joined = rows.join(stored(lone.withColumn(LONE, F.lit(True)), "keys_without_parent"), key, "left")
+    whole_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in key])
+    return joined.select(*rows.columns, (whole_key & F.col(LONE).isNull()).alias(LINKED))
+
+
 class CleanStore:
     """The store at ``path``: one numbered folder per rebuild."""
 
@@ -68,11 +81,8 @@ class CleanStore:
         for table, key, parent, parent_key in LINKS:
             rows = latest_per_key(extracts[table], key) if key else extracts[table].distinct()
             if parent:
-                keys = self._read(folder, parent, extracts[parent].schema, True).select(*parent_key).distinct()
-                # Written before the join, so that Spark can split a parent with very many rows.
-                keys = stored(keys.withColumn(LINKED, F.lit(True)), "parent_keys")
-                joined = rows.join(keys, list(parent_key), "left")
-                rows = joined.select(*rows.columns, F.coalesce(LINKED, F.lit(False)).alias(LINKED))
+                parents = self._read(folder, parent, extracts[parent].schema, True)
+                rows = with_links(rows, extracts[table], parents, list(parent_key))
             else:
                 rows = rows.withColumn(LINKED, F.lit(True))
             rows.write.partitionBy(LINKED).parquet(f"{folder}/{table}")
@@ -88,12 +98,18 @@ class CleanStore:
             kept(table, True, "stored_rows").join(kept(table, False, "quarantined_rows"), "table_name")
             for table, *_ in LINKS
         ]
-        given = duplicate_row_report({table: extracts[table] for table, *_ in LINKS})
+        given = duplicate_row_report({table: extracts[table] for table, key, *_ in LINKS if key})
+        for table, key, *_ in LINKS:
+            if not key:  # every different row was written
+                rows = extracts[table].agg(F.count(F.lit(1)).alias("row_count"))
+                given = given.unionByName(rows.withColumn("table_name", F.lit(table)), allowMissingColumns=True)
+        written_rows = F.col("stored_rows") + F.col("quarantined_rows")
+        distinct_rows = F.coalesce("distinct_rows", written_rows)
         return given.join(reduce(DataFrame.unionByName, written), "table_name").select(
             "table_name",
             F.col("row_count").alias("input_rows"),
-            (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-            (F.col("distinct_rows") - F.col("stored_rows") - F.col("quarantined_rows")).alias("superseded_rows"),
+            (F.col("row_count") - distinct_rows).alias("repeated_rows"),
+            (distinct_rows - written_rows).alias("superseded_rows"),
             "quarantined_rows",
             "stored_rows",
         )

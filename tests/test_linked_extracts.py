@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from crashlens.plans import death_patterns, injury_risk
-from crashlens.plans.clean_store import CRASH_STORE_REFRESH_SQL, CleanStore
+from crashlens.plans.clean_store import CRASH_STORE_REFRESH_SQL, LINKED, CleanStore, with_links
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import hit_and_run_alerts
 from tests.conftest import duck_for
@@ -43,6 +43,13 @@ def test_rebuild_sets_orphans_aside_and_replaces_the_earlier_one(spark, scratch)
     assert bag(rows_of(store.stored("crash_persons", schema))) == bag(rows_of(persons(spark, {})))
 
 
+def test_whole_rows_are_not_shuffled_to_find_their_parents(spark):
+    rows = persons(spark, {}, {}, dict(UNIT_NBR=7), dict(UNIT_NBR=None))
+    linked = with_links(rows, rows, units(spark, {}, {}, dict(UNIT_NBR=None)), ["CRASH_ID", "UNIT_NBR"])
+    assert bag(rows_of(linked.select("UNIT_NBR", LINKED))) == bag([(1, True), (1, True), (7, False), (None, False)])
+    assert "Exchange hashpartitioning" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rebuild_equals_its_reference_sql(spark, data_root, scratch):
     tables = CrashTables.from_folder(spark, f"{data_root}/sf0.001").by_table_name()
     wanted = duck_for(f"{data_root}/sf0.001").sql(CRASH_STORE_REFRESH_SQL).fetchall()
