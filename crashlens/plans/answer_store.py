@@ -29,6 +29,7 @@ from crashlens.functions import vocabulary as v
 from crashlens.operators import relational as r
 from crashlens.plans import analyses as a
 from crashlens.plans.record_store import PERSON_KEY, UNIT_KEY, manifest_numbers
+from crashlens.workspace import stored
 
 CRASH_FOLDERS = 16
 VERSION = ["_sign", r.CRASH_KEY]  # a crash before (-1) or after (1) a delivery
@@ -101,7 +102,7 @@ def crash_facts(units: DataFrame, persons: DataFrame, marks: DataFrame) -> DataF
 def count_changes(units: DataFrame, persons: DataFrame, marks: DataFrame) -> DataFrame:
     """What the given crashes add to the counts (``_sign`` 1) and take from them (-1)."""
     whole_row = reduce(Column.__and__, [F.col(c).isNotNull() for c in units.columns])
-    facts = crash_facts(units, persons, marks)
+    facts = stored(crash_facts(units, persons, marks), "crash_facts")  # used for all three kinds of rows
     one, make = F.lit(1), F.col("VEH_MAKE_ID")
     of_crashes = _counted(
         facts,
@@ -229,9 +230,10 @@ class AnswerStore:
                 if holds in arrived:
                     rows = rows.unionByName(arrived[holds].withColumn("_sign", F.lit(1)))
                 versions[holds] = rows
-            counts = count_changes(
-                current_rows(versions["units"], UNIT_KEY), current_rows(versions["persons"], PERSON_KEY), versions["marks"]
-            )
+            # Written out, since the counts read them several times.
+            units = stored(current_rows(versions["units"], UNIT_KEY), "current_units")
+            persons = stored(current_rows(versions["persons"], PERSON_KEY), "current_persons")
+            counts = count_changes(units, persons, versions["marks"])
         if folders:
             counts = counts.union(self.spark.read.parquet(*folders["counts"]))
         self._commit(counts, folders, new, delivery)

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from crashlens.operators.relational import CRASH_KEY
-from crashlens.plans.answer_store import AnswerStore
+from crashlens.plans.answer_store import MARKS, AnswerStore, count_changes
 from crashlens.plans.report import ANALYSES
 from crashlens.sources.tables import CrashTables
 from pyspark.sql import Window
@@ -81,3 +81,10 @@ def test_stored_answers_equal_a_full_recomputation_after_every_delivery(spark, s
     before = h.bag(AnswerStore(spark, scratch, *schemas).answers().collect())
     AnswerStore(spark, scratch, *schemas).deliver({"units": whole["units"], "damages": whole["damages"]})
     assert h.bag(AnswerStore(spark, scratch, *schemas).answers().collect()) == before
+
+
+def test_facts_of_a_crash_are_computed_once_for_all_counts(spark):
+    marks = spark.createDataFrame([(1, True, False)], MARKS)
+    counts = count_changes(*(rows.withColumn("_sign", F.lit(1)) for rows in (h.units(spark, {}), h.persons(spark, {}), marks)))
+    assert "collect_set" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert ("speeding_makes", "FORD") in {(row.answer, row.label_1) for row in counts.collect()}
