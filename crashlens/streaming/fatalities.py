@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import vocabulary as v
 from crashlens.plans.analyses import MALE_DEATHS_ABOVE
-from crashlens.streaming.batches import is_written, read_batches, write_batch
+from crashlens.streaming.batches import is_written, read_batches, state_in, write_batch
 
 
 def _crossings_dir(state_dir: str) -> str:
@@ -40,6 +40,7 @@ def start_fatality_tracking(
     schema: T.StructType,
     above: int = MALE_DEATHS_ABOVE,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start updating the crossing table from every person delivery now present."""
     reader = spark.readStream.schema(schema)
@@ -60,13 +61,14 @@ def start_fatality_tracking(
         # Only the few crossing crashes are gathered, after the totals are done in parallel.
         write_batch(crossed.repartition(1), crossings, batch_id)
 
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(record)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_in(spark, state_partitions):
+        return (
+            totals.writeStream.outputMode("update")
+            .foreachBatch(record)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def current_count(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -83,10 +85,11 @@ def track_available(
     schema: T.StructType,
     above: int = MALE_DEATHS_ABOVE,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every delivery now present and return the current answer."""
     query = start_fatality_tracking(
-        spark, landing_dir, state_dir, checkpoint_dir, schema, above, files_per_batch
+        spark, landing_dir, state_dir, checkpoint_dir, schema, above, files_per_batch, state_partitions
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import vocabulary as v
-from crashlens.streaming.batches import is_written, read_batches, write_batch
+from crashlens.streaming.batches import is_written, read_batches, state_in, write_batch
 
 FIRST_REPORTS = T.StructType(
     [
@@ -35,6 +35,7 @@ def start_alerts(
     unit_schema: T.StructType,
     person_schema: T.StructType,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start raising alerts from every delivery now present in the two landing folders."""
 
@@ -62,13 +63,14 @@ def start_alerts(
         raised = read_batches(session, alerts_dir, FIRST_REPORTS)
         write_batch(both.join(raised, FIRST_REPORTS.fieldNames(), "left_anti"), alerts_dir, batch_id)
 
-    return (
-        first.writeStream.outputMode("update")
-        .foreachBatch(raise_alerts)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_in(spark, state_partitions):
+        return (
+            first.writeStream.outputMode("update")
+            .foreachBatch(raise_alerts)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def current_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.record_store import UNIT_KEY
-from crashlens.streaming.batches import is_written, read_batches, write_batch
+from crashlens.streaming.batches import is_written, read_batches, state_in, write_batch
 
 KEY = [T.StructField(key, T.LongType()) for key in UNIT_KEY]
 TIMES = ("first_report_ts", "first_person_ts", "last_unit_ts", "last_person_ts")
@@ -64,6 +64,7 @@ def start_missing_person_reports(
     person_schema: T.StructType,
     days: int = 30,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start reporting units without a person record ``days`` after their first report, from all deliveries now present."""
 
@@ -100,13 +101,14 @@ def start_missing_person_reports(
             due = _due(read_batches(session, f"{out_dir}/seen", SEEN), before, now, days)
         write_batch(due, f"{out_dir}/reports", batch_id)
 
-    return (
-        seen.writeStream.outputMode("update")
-        .foreachBatch(report)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_in(spark, state_partitions):
+        return (
+            seen.writeStream.outputMode("update")
+            .foreachBatch(report)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def missing_person_reports(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from crashlens.plans import analyses as a
+from crashlens.sources import folders
 from crashlens.streaming import daily_counts, fatalities, unit_ingest
 from tests.helpers import bag, persons, rows_of, units
 
@@ -52,6 +53,21 @@ def test_running_fatality_count_matches_batch_answer_with_late_rows(spark, scrat
     assert rows_of(a.multi_male_fatality_crashes(early.unionByName(late))) == [(2,)]
 
 
+def test_small_state_is_kept_in_few_partitions_across_restarts(spark, scratch):
+    killed = persons(spark, *[dict(CRASH_ID=k, PRSN_INJRY_SEV_ID="KILLED", DEATH_CNT=2) for k in range(20)])
+    landing, state, checkpoint = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/checkpoint"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for delivery, partitions, expected in (("d1", 2, 0), ("d2", 5, 20)):
+        _land(killed, f"{landing}/{delivery}")
+        got = fatalities.track_available(
+            spark, f"{landing}/*", state, checkpoint, killed.schema, state_partitions=partitions
+        )
+        assert rows_of(got) == [(expected,)]
+        kept = [name for name, _ in folders.child_folders(spark, f"{checkpoint}/state/0") if name.isdigit()]
+        assert sorted(kept) == ["0", "1"]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def _day(d: int) -> dt.datetime:
     return dt.datetime(2022, 1, d, 10)
 
